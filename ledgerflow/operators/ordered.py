@@ -21,6 +21,14 @@ chunk is enough. The chunk number travels as a column through the window's
 shuffle, so the summary and the rows always agree on chunk boundaries.
 
 The ordering columns must make the order total within a key.
+
+The rows and the chunk summary are two reads of the same window output.
+Range bounds are sampled from the input, whose row order after a shuffle is
+not fixed, so two computations of the chunks could draw different
+boundaries. The windowed chunks are therefore written once with
+``checkpoint()`` into the session's checkpoint folder and both reads use
+that copy; it also cuts the lineage, so a lost executor does not replay the
+range shuffle.
 """
 
 from __future__ import annotations
@@ -30,7 +38,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.config import default_parallelism
+from ledgerflow.config import default_parallelism, work_dir
 
 _CH = "_lf_chunk"
 _FIRST = "_lf_first"
@@ -50,6 +58,12 @@ def _chunked(df: DataFrame, key: str, order: Sequence[str], num_chunks: int | No
     return c, w, pos
 
 
+def _fixed(local: DataFrame) -> DataFrame:
+    """Write the windowed chunks once so that every later read agrees."""
+    work_dir(local.sparkSession)
+    return local.checkpoint(eager=True)
+
+
 def _chunk_order():
     # The summary holds at most one row per chunk: a single small task.
     return Window.orderBy(_CH)
@@ -75,6 +89,7 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str | Colu
     c, w, pos = _chunked(df, key, order, num_chunks)
     val = F.col(value) if isinstance(value, str) else value
     local = c.withColumn(out, F.sum(val).over(w.rowsBetween(_UNB, _CUR)))
+    local = _fixed(local)
     summ = local.groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
                                   F.max_by(F.col(out), pos).alias("_lf_tot"))
     summ = _same_key_runs(summ)
@@ -94,6 +109,7 @@ def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str
     ``order`` (null for the first row)."""
     c, w, pos = _chunked(df, key, order, num_chunks)
     local = c.withColumn(out, F.max(value).over(w.rowsBetween(_UNB, -1)))
+    local = _fixed(local)
     summ = local.groupBy(_CH).agg(
         F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
         F.max_by(F.greatest(F.col(out), F.col(value)), pos).alias("_lf_tot"))
@@ -115,6 +131,7 @@ def carry_last(df: DataFrame, key: str, order: Sequence[str], value: str,
     including each row, in ``order`` (an as-of lookup)."""
     c, w, pos = _chunked(df, key, order, num_chunks)
     local = c.withColumn(out, F.last(value, ignorenulls=True).over(w.rowsBetween(_UNB, _CUR)))
+    local = _fixed(local)
     summ = local.groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
                                   F.max_by(F.col(out), pos).alias("_lf_tot"))
     summ = _same_key_runs(summ)
@@ -137,6 +154,7 @@ def previous_row(df: DataFrame, key: str, order: Sequence[str], value: str | Col
     local = (c.withColumn("_lf_v", val)
              .withColumn(out, F.lag("_lf_v").over(w))
              .withColumn("_lf_isfirst", F.row_number().over(w) == 1))
+    local = _fixed(local)
     summ = local.groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
                                   F.max_by(F.col("_lf_v"), pos).alias("_lf_tot"))
     wc = _chunk_order()
@@ -157,6 +175,7 @@ def next_row(df: DataFrame, key: str, order: Sequence[str], value: str | Column,
     local = (c.withColumn("_lf_v", val)
              .withColumn(out, F.lead("_lf_v").over(w))
              .withColumn("_lf_islast", F.lead(F.lit(1)).over(w).isNull()))
+    local = _fixed(local)
     summ = local.groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
                                   F.min_by(F.col("_lf_v"), pos).alias("_lf_head"))
     wc = _chunk_order()
