@@ -11,13 +11,14 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Python tasks receive this module's functions by value, so executors do not
 # need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode canonical composition (NFC) of each string; null stays null."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)

@@ -76,39 +76,53 @@ def connected_components(transfers: DataFrame, max_rounds: int = 100) -> DataFra
 
 # ------------------------------------------------------------------ PageRank
 
-def pagerank(transfers: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300) -> DataFrame:
+def pagerank(transfers: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+             max_iter: int = 500, num_partitions: int | None = None) -> DataFrame:
     """Weighted PageRank: edge weight is the number of records from payer to
-    receiver (self-transfers left out); mass of vertices without outgoing
-    edges is spread evenly. Iterates until the largest relative change of a
-    rank falls below ``tol``."""
+    receiver (self-transfers left out); the rank of vertices without outgoing
+    edges is spread evenly over all vertices.
+
+    Power iteration until the largest relative change of a rank is below
+    ``tol``; the distance to the fixed point is then at most about
+    ``tol * damping / (1 - damping)``. Edges are hash-partitioned by payer and
+    ranks by party with the same partition count, and checkpoints keep that
+    partitioning, so each iteration shuffles only the per-receiver partial
+    sums. Each iteration runs two jobs: the checkpoint of the new ranks and
+    one aggregate giving both the convergence test and the dangling mass.
+    """
+    from ledgerflow.config import default_parallelism
+    parts = num_partitions or default_parallelism(transfers.sparkSession)
     t = transfers.where(F.col("debtor") != F.col("credit"))
-    verts = _cut(_vertices(t))
-    n = verts.count()
-    if n == 0:
-        return verts.select("party", F.lit(None).cast("double").alias("rank"))
     w = t.groupBy(F.col("debtor").alias("src"), F.col("credit").alias("dst")) \
         .agg(F.count(F.lit(1)).alias("w"))
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = _cut(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    ranks = _cut(verts.select("party", F.lit(1.0 / n).alias("rank")))
-    has_out = out.select(F.col("src").alias("party"))
+    edges = _cut(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+                 .repartition(parts, "src"))
+    verts = (_vertices(t).join(out.select(F.col("src").alias("party"), F.lit(True).alias("has_out")),
+                               "party", "left")
+             .select("party", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    ranks = _cut(verts.repartition(parts, "party"))
+    n = ranks.count()
+    if n == 0:
+        return ranks.select("party", F.lit(None).cast("double").alias("rank"))
+    ranks = _cut(ranks.withColumn("rank", F.lit(1.0 / n)))
+    dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.join(has_out, "party", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
-        flow = (edges.join(ranks.withColumnRenamed("party", "src"), "src")
+        flow = (edges.join(ranks.select(F.col("party").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("party"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        new = (verts.join(flow, "party", "left")
-               .select("party", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                       .alias("rank")))
-        new = _cut(new)
-        delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "party")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0])
-        ranks = new
-        if delta is not None and delta < tol:
+        new = _cut(ranks.join(flow, "party", "left").select(
+            "party", "has_out",
+            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("_old")))
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
+        ranks = new.drop("_old")
+        dangling = stats[1] or 0.0
+        if stats[0] is not None and stats[0] < tol:
             break
-    return ranks
+    return ranks.select("party", "rank")
 
 
 # --------------------------------------------------------------- reachability
