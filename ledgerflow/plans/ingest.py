@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans.common import run_dir, table, transfers
 from ledgerflow.sources import text_lines as TL
-from ledgerflow.sources.wire import decode_records, encode_transfers, field_value, has_fields
+from ledgerflow.sources.wire import (BALANCE_FIELDS, decode_records, encode_records,
+                                     encode_transfers, field_value, has_fields)
 
 TRANSFER_SCHEMA_ID = 101
+BALANCE_SCHEMA_ID = 106
 USER_TOPIC = "user"
 
 
@@ -75,3 +77,26 @@ def decode_user_topic(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_topic_records(spark: SparkSession, base: str) -> DataFrame:
     return encode_transfers(transfers(spark, base), TRANSFER_SCHEMA_ID)
+
+
+def encode_balance_records(spark: SparkSession, base: str) -> DataFrame:
+    """Current balances as binary user-balance records keyed by client, ready
+    to publish to the compacted balance topic."""
+    from ledgerflow.operators.balances import balances, cent_legs
+    b = balances(cent_legs(transfers(spark, base)))
+    return encode_records(b, "client", BALANCE_FIELDS, BALANCE_SCHEMA_ID, keep=["client"])
+
+
+def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every rejected line of the raw user and transfer files, with a reason."""
+    _, bad_users = TL.parse_user_lines(table(spark, base, "user_lines"))
+    _, bad_transfers = TL.parse_transfer_lines(table(spark, base, "transfer_lines"))
+    return (bad_users.withColumn("kind", F.lit("user"))
+            .unionByName(bad_transfers.withColumn("kind", F.lit("transfer")))
+            .select("kind", "line_id", "path", "line_no", "line", "reason"))
+
+
+def undecodable_records(spark: SparkSession, base: str) -> DataFrame:
+    """Binary topic records set aside by the decoder, with the reason."""
+    _, rejects = decode_records(table(spark, base, "raw_records"), table(spark, base, "schema_registry"))
+    return rejects
