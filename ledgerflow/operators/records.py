@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_records(transfers: DataFrame) -> DataFrame:
+def distinct_records(transfers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``seq``. Copies are identical, so any one may stay.
 
-    On a stream, pass ``watermark`` through ``distinct_stream_records``
-    instead, so that the state of seen offsets is bounded.
+    With ``columns``, only ``seq`` and those columns are kept and the copies
+    are removed by a distinct over them: a hash aggregation, and filters on
+    those columns can move below it to the Parquet scan. Without, every
+    column is kept as stored. Streams use ``distinct_stream_records``.
     """
-    return transfers.dropDuplicates(["seq"])
+    if columns is None:
+        return transfers.dropDuplicates(["seq"])
+    return transfers.select("seq", *[c for c in columns if c != "seq"]).distinct()
 
 
 def distinct_stream_records(transfers: DataFrame, lateness: str = "3 days") -> DataFrame:

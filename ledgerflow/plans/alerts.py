@@ -36,49 +36,49 @@ def burst_alert_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def operations_per_window(spark: SparkSession, base: str) -> DataFrame:
-    return A.operations_per_window(transfers(spark, base))
+    return A.operations_per_window(transfers(spark, base, "key", "ts"))
 
 
 def sliding_window_bursts(spark: SparkSession, base: str) -> DataFrame:
-    return A.burst_alerts(transfers(spark, base), slide="1 second")
+    return A.burst_alerts(transfers(spark, base, "key", "ts"), slide="1 second")
 
 
 def late_transfer_report(spark: SparkSession, base: str) -> DataFrame:
-    return late_records(transfers(spark, base))
+    return late_records(transfers(spark, base, "key", "ts"))
 
 
 def activity_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return P.activity_sessions(transfers(spark, base))
+    return P.activity_sessions(transfers(spark, base, "key", "ts", "amount"))
 
 
 def structuring_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return A.structuring(transfers(spark, base))
+    return A.structuring(transfers(spark, base, "debtor", "ts", "amount"))
 
 
 def round_trip_transfers(spark: SparkSession, base: str) -> DataFrame:
-    return P.round_trips(transfers(spark, base))
+    return P.round_trips(transfers(spark, base, "ts", "debtor", "credit", "amount"))
 
 
 def duplicate_payment_suspects(spark: SparkSession, base: str) -> DataFrame:
-    return P.duplicate_payments(transfers(spark, base))
+    return P.duplicate_payments(transfers(spark, base, "ts", "debtor", "credit", "amount"))
 
 
 def debtor_velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return A.debtor_velocity(transfers(spark, base))
+    return A.debtor_velocity(transfers(spark, base, "debtor", "ts", "amount"))
 
 
 def dormant_reactivation(spark: SparkSession, base: str) -> DataFrame:
-    return P.dormant_reactivation(transfers(spark, base))
+    return P.dormant_reactivation(transfers(spark, base, "credit", "ts"))
 
 
 def _location_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return A.different_location(enrich_current(transfers(spark, base),
+    return A.different_location(enrich_current(transfers(spark, base, "key", "amount", "debtor", "credit", "date", "location"),
                                                current_users(user_log(spark, base))))
 
 
 def all_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Every alert over the whole history: ``kind, key, alert_id, count``."""
-    t = transfers(spark, base)
+    t = transfers(spark, base, "key", "ts", "amount", "debtor", "credit", "date", "location")
     big = A.big_amount_alerts(t).select(F.lit("big_amount").alias("kind"), "key",
                                         F.col("seq").cast("string").alias("alert_id"),
                                         F.lit(1).cast("long").alias("count"))
@@ -130,7 +130,7 @@ def alerts_per_key_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def multi_rule_transfers(spark: SparkSession, base: str) -> DataFrame:
-    t = transfers(spark, base)
+    t = transfers(spark, base, "key", "ts", "amount", "debtor", "credit", "date", "location")
     loc = A.different_location(enrich_current(A.big_amount_alerts(t),
                                               current_users(user_log(spark, base))))
     bursts = A.burst_alerts(t).select("key", "window_start", F.lit(True).alias("_b"))
@@ -180,7 +180,7 @@ def location_alert_as_of_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalized_location_alerts(spark: SparkSession, base: str) -> DataFrame:
-    j = enrich_current(transfers(spark, base), current_users(user_log(spark, base)))
+    j = enrich_current(transfers(spark, base, "key", "amount", "debtor", "credit", "date", "location"), current_users(user_log(spark, base)))
     return A.different_location_normalized(j).select(
         "seq", "key", F.col("banktransfer_location").alias("location"), "user_city")
 

@@ -20,7 +20,7 @@ BALANCE_TOPIC = "user-balance"
 
 
 def legs(spark: SparkSession, base: str) -> DataFrame:
-    return B.cent_legs(transfers(spark, base))
+    return B.cent_legs(transfers(spark, base, "debtor", "credit", "amount", "ts"))
 
 
 def user_balance_job(spark: SparkSession, base: str) -> DataFrame:
@@ -40,7 +40,7 @@ def live_balance_leaderboard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transfer_legs(spark: SparkSession, base: str) -> DataFrame:
-    return split_legs(transfers(spark, base))
+    return split_legs(transfers(spark, base, "debtor", "credit", "amount", "ts"))
 
 
 def balance_updates(spark: SparkSession, base: str) -> DataFrame:
@@ -53,9 +53,11 @@ def balance_lookup_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def balance_lookup_one(spark: SparkSession, base: str, name: str = DEFAULT_PARTY) -> DataFrame:
-    """Balance of one party; only legs of that party are read and summed."""
-    one = legs(spark, base).where(F.col("client") == F.lit(name))
-    return B.balances(one)
+    """Balance of one party. Only records naming the party are kept, before
+    copies are removed, so the filter reaches the Parquet scan."""
+    t = transfers(spark, base, "debtor", "credit", "amount", "ts").where(
+        (F.col("debtor") == F.lit(name)) | (F.col("credit") == F.lit(name)))
+    return B.balances(B.cent_legs(t).where(F.col("client") == F.lit(name)))
 
 
 def balance_as_of_time(spark: SparkSession, base: str, at: str = DEFAULT_AS_OF) -> DataFrame:

@@ -17,9 +17,10 @@ def stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_stream_table(spark, base, name)
 
 
-def transfers(spark: SparkSession, base: str) -> DataFrame:
-    """The transfer log with redelivered copies removed."""
-    return distinct_records(read_table(spark, base, "transfer_log"))
+def transfers(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """The transfer log with redelivered copies removed; with ``columns``,
+    only ``seq`` and those columns (see ``distinct_records``)."""
+    return distinct_records(read_table(spark, base, "transfer_log"), list(columns) or None)
 
 
 def user_log(spark: SparkSession, base: str) -> DataFrame:

@@ -15,21 +15,22 @@ MODEL_CUTOFF = "2024-03-01 00:00:00"
 
 
 def counterparty_components(spark: SparkSession, base: str) -> DataFrame:
-    return G.connected_components(transfers(spark, base))
+    return G.connected_components(transfers(spark, base, "debtor", "credit"))
 
 
 def party_pagerank(spark: SparkSession, base: str) -> DataFrame:
-    return G.pagerank(transfers(spark, base))
+    return G.pagerank(transfers(spark, base, "debtor", "credit"))
 
 
 def money_reach(spark: SparkSession, base: str, source: str = DEFAULT_SOURCE,
                 max_hops: int = 4) -> DataFrame:
-    return G.money_reach(transfers(spark, base), source, max_hops)
+    return G.money_reach(transfers(spark, base, "debtor", "credit", "ts", "amount"), source, max_hops)
 
 
 def transfer_cycles(spark: SparkSession, base: str) -> DataFrame:
-    return G.transfer_cycles(transfers(spark, base))
+    return G.transfer_cycles(transfers(spark, base, "debtor", "credit", "ts", "amount"))
 
 
 def transfer_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
-    return M.anomaly_scores(transfers(spark, base), user_log(spark, base), MODEL_CUTOFF)
+    t = transfers(spark, base, "key", "debtor", "credit", "amount", "ts", "location")
+    return M.anomaly_scores(t, user_log(spark, base), MODEL_CUTOFF)

@@ -76,14 +76,14 @@ def decode_user_topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_topic_records(spark: SparkSession, base: str) -> DataFrame:
-    return encode_transfers(transfers(spark, base), TRANSFER_SCHEMA_ID)
+    return encode_transfers(transfers(spark, base, "key", "amount", "debtor", "credit", "date", "location"), TRANSFER_SCHEMA_ID)
 
 
 def encode_balance_records(spark: SparkSession, base: str) -> DataFrame:
     """Current balances as binary user-balance records keyed by client, ready
     to publish to the compacted balance topic."""
     from ledgerflow.operators.balances import balances, cent_legs
-    b = balances(cent_legs(transfers(spark, base)))
+    b = balances(cent_legs(transfers(spark, base, "debtor", "credit", "amount", "ts")))
     return encode_records(b, "client", BALANCE_FIELDS, BALANCE_SCHEMA_ID, keep=["client"])
 
 

@@ -17,55 +17,55 @@ from ledgerflow.streaming.sinks import run_to_end
 
 
 def top_receivers(spark: SparkSession, base: str) -> DataFrame:
-    return V.top_parties(transfers(spark, base), "credit", "received")
+    return V.top_parties(transfers(spark, base, "credit", "amount"), "credit", "received")
 
 
 def top_payers(spark: SparkSession, base: str) -> DataFrame:
-    return V.top_parties(transfers(spark, base), "debtor", "paid")
+    return V.top_parties(transfers(spark, base, "debtor", "amount"), "debtor", "paid")
 
 
 def hourly_volume_by_location(spark: SparkSession, base: str) -> DataFrame:
-    return V.hourly_by_location(transfers(spark, base))
+    return V.hourly_by_location(transfers(spark, base, "location", "ts", "amount"))
 
 
 def volume_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return V.volume_rollup(transfers(spark, base))
+    return V.volume_rollup(transfers(spark, base, "location", "ts", "amount"))
 
 
 def counterparty_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return V.counterparty_pairs(transfers(spark, base))
+    return V.counterparty_pairs(transfers(spark, base, "debtor", "credit", "amount", "ts"))
 
 
 def amount_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return V.amount_histogram(transfers(spark, base))
+    return V.amount_histogram(transfers(spark, base, "amount"))
 
 
 def amount_percentiles_by_location(spark: SparkSession, base: str) -> DataFrame:
-    return V.percentiles_by_location(transfers(spark, base))
+    return V.percentiles_by_location(transfers(spark, base, "location", "amount"))
 
 
 def first_digit_profile(spark: SparkSession, base: str) -> DataFrame:
-    return V.first_digit_profile(transfers(spark, base))
+    return V.first_digit_profile(transfers(spark, base, "credit", "amount"))
 
 
 def amount_outliers_by_receiver(spark: SparkSession, base: str) -> DataFrame:
-    return V.robust_outliers(transfers(spark, base))
+    return V.robust_outliers(transfers(spark, base, "credit", "amount"))
 
 
 def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return K.approx_quantiles(transfers(spark, base))
+    return K.approx_quantiles(transfers(spark, base, "location", "amount"))
 
 
 def approx_distinct_counterparties(spark: SparkSession, base: str) -> DataFrame:
-    return K.distinct_counterparties(transfers(spark, base))
+    return K.distinct_counterparties(transfers(spark, base, "credit", "debtor"))
 
 
 def approx_heavy_receivers(spark: SparkSession, base: str) -> DataFrame:
-    return K.heavy_receivers(transfers(spark, base))
+    return K.heavy_receivers(transfers(spark, base, "credit"))
 
 
 def approx_daily_active_parties(spark: SparkSession, base: str) -> DataFrame:
-    return K.daily_active_parties(transfers(spark, base))
+    return K.daily_active_parties(transfers(spark, base, "ts", "debtor", "credit"))
 
 
 def self_transfers(spark: SparkSession, base: str) -> DataFrame:
@@ -73,13 +73,13 @@ def self_transfers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def location_variant_report(spark: SparkSession, base: str) -> DataFrame:
-    return Q.location_variants(transfers(spark, base))
+    return Q.location_variants(transfers(spark, base, "location"))
 
 
 def key_partition_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per log partition: records, null keys, keys differing from the
     receiver, and records whose key hashes to another partition."""
-    return Q.key_partition_audit(transfers(spark, base))
+    return Q.key_partition_audit(transfers(spark, base, "part", "key", "credit"))
 
 
 def redelivered_records_report(spark: SparkSession, base: str) -> DataFrame:
@@ -87,7 +87,7 @@ def redelivered_records_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def date_text_parse(spark: SparkSession, base: str) -> DataFrame:
-    return Q.date_text_lag(transfers(spark, base))
+    return Q.date_text_lag(transfers(spark, base, "date", "ts"))
 
 
 def debug_print_transfers(spark: SparkSession, base: str) -> DataFrame:
