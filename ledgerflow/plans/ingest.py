@@ -76,7 +76,8 @@ def decode_user_topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_topic_records(spark: SparkSession, base: str) -> DataFrame:
-    return encode_transfers(transfers(spark, base, "key", "amount", "debtor", "credit", "date", "location"), TRANSFER_SCHEMA_ID)
+    # All columns as stored: a distinct would normalise NaN payloads and -0.0.
+    return encode_transfers(transfers(spark, base), TRANSFER_SCHEMA_ID)
 
 
 def encode_balance_records(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.amounts import is_finite, to_cents
@@ -29,6 +30,16 @@ from ledgerflow.streaming.sinks import BatchLog, publish_snapshot, read_snapshot
 AVAILABLE_NOW = {"availableNow": True}
 DEFAULT_LATENESS = "3 days"
 
+BALANCE_SCHEMA = T.StructType([T.StructField("client", T.StringType()),
+                               T.StructField("cents", T.LongType()),
+                               T.StructField("amount", T.DoubleType())])
+UPDATE_SCHEMA = T.StructType([T.StructField("client", T.StringType()),
+                              T.StructField("seq", T.LongType()),
+                              T.StructField("leg", T.IntegerType()),
+                              T.StructField("ts", T.TimestampType()),
+                              T.StructField("cents", T.LongType()),
+                              T.StructField("balance", T.DoubleType())])
+
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None):
     w = df.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
@@ -165,9 +176,54 @@ def user_balance_job(transfers: DataFrame, path: str, checkpoint: str,
 
 def balance_view(spark, path: str) -> DataFrame:
     """The queryable balance table: the latest balance per client."""
-    from ledgerflow.schemas import D, L, S, _struct
-    schema = _struct(("client", S), ("cents", L), ("amount", D))
-    return BatchLog(path).latest(spark, ["client"], schema=schema).select("client", "amount")
+    return BatchLog(path).latest(spark, ["client"], schema=BALANCE_SCHEMA).select("client", "amount")
+
+
+def balance_updates_job(transfers: DataFrame, path: str, checkpoint: str,
+                        lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the running balance after every leg, per client in (ts, seq,
+    leg) order, as a batch log of ``client, seq, leg, ts, cents, balance``.
+
+    The log is its own state: a micro-batch starts from each client's last
+    published balance in earlier batches (a replayed batch never sees its own
+    output), adds the legs of the batch in order with the skew-safe running
+    sum, and commits all its updates together. The latest update per client is
+    the balance table. Equal to the batch changelog when each client's
+    records arrive in time order across micro-batches.
+    """
+    from ledgerflow.operators.balances import cent_legs
+    from ledgerflow.operators.ordered import running_sum
+    spark = transfers.sparkSession
+    t = distinct_stream_records(transfers.where(is_finite("amount")), lateness)
+    log = BatchLog(path)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        legs = cent_legs(batch)
+        prev = (log.latest(spark, ["client"], ["ts", "seq", "leg"], UPDATE_SCHEMA, before=batch_id)
+                .join(legs.select("client").distinct(), "client", "left_semi")
+                .select("client", F.col("cents").alias("_prev")))
+        run = running_sum(legs, "client", ["ts", "seq", "leg"], "cents", "_run")
+        cents = F.coalesce(F.col("_prev"), F.lit(0)) + F.col("_run")
+        out = run.join(prev, "client", "left").select(
+            "client", "seq", "leg", "ts", cents.alias("cents"),
+            (cents.cast("double") / 100.0).alias("balance"))
+        log.write_batch(out, batch_id)
+
+    return _writer(t, checkpoint, trigger, None).outputMode("append").foreachBatch(per_batch).start()
+
+
+def balance_update_log(spark, path: str) -> DataFrame:
+    """Every published update: ``client, seq, leg, ts, balance``."""
+    return BatchLog(path).read(spark, UPDATE_SCHEMA).select("client", "seq", "leg", "ts", "balance")
+
+
+def compact_balances(spark, path: str) -> str | None:
+    """Compact a balance log (balances or updates) to the latest row per client."""
+    log = BatchLog(path)
+    files = log.committed(spark)
+    schema = UPDATE_SCHEMA if files and "seq" in spark.read.parquet(files[-1]).columns else BALANCE_SCHEMA
+    order = ["ts", "seq", "leg"] if schema is UPDATE_SCHEMA else []
+    return log.compact(spark, ["client"], order, schema)
 
 
 # ----------------------------------------------------- dedup and user table

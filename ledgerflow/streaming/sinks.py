@@ -8,9 +8,14 @@ produced becomes visible together: the two legs of a transfer, or all
 updates of one increment. A table keyed by some columns is the latest row
 per key across committed batches, the file counterpart of a compacted topic.
 
+A long-running log is compacted by ``BatchLog.compact``: the latest row per
+key up to some batch is written once as ``compacted_upto=N``, and readers then
+read that folder plus the batches after it. Older folders are left in place
+(they stay valid history) and are simply no longer read.
+
 ``publish_snapshot`` replaces a whole table atomically: the new version is
-written to a fresh folder and a small pointer file is then swapped in, so a
-reader sees either the old version or the new one, never a mix.
+written to a fresh folder and then named by a new pointer file, so a reader
+sees either the old version or the new one, never a mix.
 """
 
 from __future__ import annotations
@@ -35,17 +40,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a temporary file, then
-    rename it over the target."""
+    """Create a small text file that appears whole: it is written under a
+    temporary name and renamed to ``path``, which must not exist yet."""
     jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not publish {path}")
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -60,6 +64,16 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
+def _pointers(spark: SparkSession, table_dir: str) -> list[str]:
+    """Published version pointers of a snapshot table, oldest first."""
+    d = f"{table_dir.rstrip('/')}/_versions"
+    if not _exists(spark, d):
+        return []
+    fs, p = _fs(spark, d)
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(n for n in names if n.endswith(".ptr"))
+
+
 class BatchLog:
     """A folder of committed micro-batch outputs (see module docstring)."""
 
@@ -70,39 +84,78 @@ class BatchLog:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def committed(self, spark: SparkSession) -> list[str]:
-        """Folders of committed batches. A listing of the table's metadata:
-        one entry per micro-batch, never per record."""
+    def _listing(self, spark: SparkSession) -> tuple[dict[int, str], dict[int, str]]:
+        """Committed batch folders and compacted folders by batch number. A
+        listing of the table's metadata: one entry per micro-batch."""
+        batches: dict[int, str] = {}
+        compacted: dict[int, str] = {}
         if not _exists(spark, self.path):
-            return []
+            return batches, compacted
         fs, p = _fs(spark, self.path)
-        out = []
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("batch_id="):
-                if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                        st.getPath(), "_SUCCESS")):
-                    out.append(st.getPath().toString())
-        return sorted(out)
-
-    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        """All committed rows, with ``batch_id``."""
-        paths = self.committed(spark)
+            if not st.isDirectory() or not fs.exists(jpath(st.getPath(), "_SUCCESS")):
+                continue
+            if name.startswith("batch_id="):
+                batches[int(name.split("=", 1)[1])] = st.getPath().toString()
+            elif name.startswith("compacted_upto="):
+                compacted[int(name.split("=", 1)[1])] = st.getPath().toString()
+        return batches, compacted
+
+    def committed(self, spark: SparkSession, before: int | None = None) -> list[str]:
+        """Folders to read: the newest usable compaction, then later batches;
+        with ``before``, only batches numbered below it."""
+        batches, compacted = self._listing(spark)
+        limit = before if before is not None else max(batches, default=-1) + 1
+        usable = [n for n in compacted if n < limit]
+        base = max(usable) if usable else -1
+        out = [compacted[base]] if usable else []
+        return out + [batches[n] for n in sorted(batches) if base < n < limit]
+
+    def compact(self, spark: SparkSession, key: list[str], order: list[str] = (),
+                schema: T.StructType | None = None) -> str | None:
+        """Write the latest row per key over all committed batches as one
+        folder; later reads start from it."""
+        batches, _ = self._listing(spark)
+        if not batches:
+            return None
+        upto = max(batches)
+        latest = self.latest(spark, key, order, schema, before=upto + 1)
+        out = f"{self.path}/compacted_upto={upto}"
+        latest.withColumn("batch_id", F.lit(upto).cast("long")).write.mode("overwrite").parquet(out)
+        return out
+
+    def read(self, spark: SparkSession, schema: T.StructType | None = None,
+             before: int | None = None) -> DataFrame:
+        """Committed rows, with ``batch_id`` (see ``committed``)."""
+        paths = self.committed(spark, before)
         schema = schema or self.schema
         if not paths:
             if schema is None:
                 raise ValueError(f"no committed batch in {self.path} and no schema given")
             fields = schema.fields + [T.StructField("batch_id", T.LongType())]
             return spark.createDataFrame([], T.StructType(fields))
-        reader = spark.read.option("basePath", self.path)
-        if schema is not None:
-            reader = reader.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-        return reader.parquet(*paths).withColumn("batch_id", F.col("batch_id").cast("long"))
+        def reader():
+            # batch_id is a stored column in a compaction and the folder
+            # name (a partition column) in a batch.
+            return spark.read if schema is None else spark.read.schema(
+                T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+
+        frames = []
+        base = [p for p in paths if "/compacted_upto=" in p]
+        batches = [p for p in paths if "/compacted_upto=" not in p]
+        if base:
+            frames.append(reader().parquet(*base).withColumn("batch_id", F.col("batch_id").cast("long")))
+        if batches:
+            df = reader().option("basePath", self.path).parquet(*batches)
+            frames.append(df.withColumn("batch_id", F.col("batch_id").cast("long")))
+        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
     def latest(self, spark: SparkSession, key: Sequence[str], order: Sequence[str] = (),
-               schema: T.StructType | None = None) -> DataFrame:
+               schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
         """Latest row per key: greatest batch id, then greatest ``order``."""
-        df = self.read(spark, schema)
+        df = self.read(spark, schema, before)
         cols = [c for c in df.columns if c != "batch_id"]
         pos = F.struct("batch_id", *order)
         return (df.groupBy(*key).agg(F.max_by(F.struct(*cols), pos).alias("_r"))
@@ -111,24 +164,29 @@ class BatchLog:
 
 def publish_snapshot(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and make it
-    current atomically. Returns the version's folder."""
+    current atomically: the data goes to a fresh folder, then one new pointer
+    file, named to sort after all earlier ones, names it. Returns the folder."""
     spark = df.sparkSession
-    version = f"{table_dir.rstrip('/')}/v-{uuid.uuid4().hex}"
+    d = table_dir.rstrip("/")
+    version = f"{d}/v-{uuid.uuid4().hex}"
     df.write.parquet(version)
-    _write_text(spark, f"{table_dir.rstrip('/')}/_CURRENT", version)
+    existing = _pointers(spark, d)
+    n = int(existing[-1].split("-", 1)[0]) + 1 if existing else 0
+    _write_text(spark, f"{d}/_versions/{n:020d}-{uuid.uuid4().hex}.ptr", version)
     return version
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current version of a table written by ``publish_snapshot``."""
-    version = _read_text(spark, f"{table_dir.rstrip('/')}/_CURRENT")
-    if version is None:
+    ptrs = _pointers(spark, table_dir)
+    if not ptrs:
         raise FileNotFoundError(f"no published version in {table_dir}")
+    version = _read_text(spark, f"{table_dir.rstrip('/')}/_versions/{ptrs[-1]}")
     return spark.read.parquet(version)
 
 
 def has_snapshot(spark: SparkSession, table_dir: str) -> bool:
-    return _exists(spark, f"{table_dir.rstrip('/')}/_CURRENT")
+    return bool(_pointers(spark, table_dir))
 
 
 def run_to_end(query) -> None:

@@ -111,3 +111,43 @@ def test_snapshot_replaces_atomically(spark, scratch):
     first = S.read_snapshot(spark, f"{scratch}/t").count()
     S.publish_snapshot(spark.range(5), f"{scratch}/t")
     assert (first, S.read_snapshot(spark, f"{scratch}/t").count()) == (3, 5)
+
+
+def _split_by_time(spark, base, folder):
+    """Write the transfer log as several files in time order."""
+    df = read_table(spark, base, "transfer_log")
+    lo, hi = [x.timestamp() for x in df.agg(F.min("ts"), F.max("ts")).first()]
+    step = (hi - lo) / PARTS + 1
+    for i in range(PARTS):
+        a, b = lo + i * step, lo + (i + 1) * step
+        df.where((F.unix_micros("ts") >= int(a * 1e6)) & (F.unix_micros("ts") < int(b * 1e6))) \
+            .coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_balance_updates_stream_equals_batch(spark, small, scratch):
+    src = _split_by_time(spark, small, f"{scratch}/in")
+    S.run_to_end(J.balance_updates_job(_stream(spark, src, "transfer_log"), f"{scratch}/upd", f"{scratch}/ck"))
+    cols = ["client", "seq", "leg", "balance"]
+    legs = B.cent_legs(distinct_records(read_table(spark, small, "transfer_log")))
+    want = _rows(B.balance_updates(legs), cols)
+    assert _rows(J.balance_update_log(spark, f"{scratch}/upd"), cols) == want
+    # Compaction keeps the latest update per client and reads stay the same.
+    before = _rows(J.BatchLog(f"{scratch}/upd").latest(spark, ["client"], ["ts", "seq", "leg"], J.UPDATE_SCHEMA),
+                   ["client", "balance"])
+    assert J.compact_balances(spark, f"{scratch}/upd") is not None
+    after = _rows(J.BatchLog(f"{scratch}/upd").latest(spark, ["client"], ["ts", "seq", "leg"], J.UPDATE_SCHEMA),
+                  ["client", "balance"])
+    assert before == after == sorted((r["client"], r["amount"]) for r in B.balances(legs).collect())
+
+
+def test_balance_view_after_compaction(spark, small, scratch):
+    src = _split(spark, small, "transfer_log", f"{scratch}/in", parts=range(2))
+    S.run_to_end(J.user_balance_job(_stream(spark, src, "transfer_log"), f"{scratch}/bal", f"{scratch}/ck"))
+    J.compact_balances(spark, f"{scratch}/bal")
+    _split(spark, small, "transfer_log", src, parts=range(2, PARTS))
+    S.run_to_end(J.user_balance_job(_stream(spark, src, "transfer_log"), f"{scratch}/bal", f"{scratch}/ck"))
+    got = {r["client"]: r["amount"] for r in J.balance_view(spark, f"{scratch}/bal").collect()}
+    want = {r["client"]: r["amount"] for r in
+            B.balances(B.cent_legs(distinct_records(read_table(spark, small, "transfer_log")))).collect()}
+    assert got == pytest.approx(want)
