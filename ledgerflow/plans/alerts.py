@@ -171,10 +171,9 @@ def _read_joined(spark: SparkSession, path: str) -> DataFrame:
 def location_alert_as_of_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream transfers and alert on those away from the city in force at
     their time."""
-    from ledgerflow.sources.tables import table_path
     out = run_dir(spark, "location_alerts_as_of")
     run_to_end(J.location_alert_as_of_job(stream(spark, base, "transfer_log"),
-                                          table_path(base, "user_log"),
+                                          stream(spark, base, "user_log"),
                                           f"{out}/records", f"{out}/checkpoint"))
     return _read_joined(spark, f"{out}/records")
 

@@ -23,7 +23,7 @@ from ledgerflow.functions.amounts import is_finite, to_cents
 from ledgerflow.operators.alerts import (big_amount_alerts, different_location,
                                          operations_per_window, too_many_operations)
 from ledgerflow.operators.balances import top_balances
-from ledgerflow.operators.enrich import enrich_as_of, enrich_current, transfer_with_user
+from ledgerflow.operators.enrich import enrich_current, transfer_with_user
 from ledgerflow.operators.records import distinct_stream_records, transfer_legs
 from ledgerflow.streaming.sinks import BatchLog, publish_snapshot, read_snapshot
 
@@ -121,24 +121,26 @@ def enriched_transfer_job(transfers: DataFrame, users_table: str, path: str, che
     return write_batches(t, path, checkpoint, "append", trigger, transform=per_batch)
 
 
-def location_alert_as_of_job(transfers: DataFrame, user_log_path: str, path: str,
+def location_alert_as_of_job(transfers: DataFrame, user_log: DataFrame, path: str,
                              checkpoint: str, lateness: str = DEFAULT_LATENESS,
                              trigger: dict | None = None) -> StreamingQuery:
     """Away-from-home alerts against the user version in force at each
-    transfer's time. Each micro-batch reads the user changelog versions of the
-    keys it contains and joins as of the transfer time; a user change must
-    land no later than the transfers it governs."""
-    spark = transfers.sparkSession
+    transfer's time. Transfers and the user changelog are both streams; the
+    versions each key may still need are kept as keyed state (see
+    ``streaming.versions``), so no micro-batch re-reads the user log."""
+    from ledgerflow.streaming.versions import version_in_force_stream
     t = distinct_stream_records(transfers, lateness)
+    secs = _seconds(lateness)
+    joined = version_in_force_stream(t, user_log, secs)
+    alerts = different_location(transfer_with_user(joined))
+    return write_batches(alerts, path, checkpoint, "append", trigger)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        versions = spark.read.parquet(user_log_path)
-        keys = batch.select("key").where(F.col("key").isNotNull()).distinct()
-        versions = versions.join(keys, "key", "left_semi")
-        joined = transfer_with_user(enrich_as_of(batch, versions))
-        return different_location(joined)
 
-    return write_batches(t, path, checkpoint, "append", trigger, transform=per_batch)
+def _seconds(duration: str) -> int:
+    """Seconds in a duration such as '3 days' or '36 hours'."""
+    n, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+    return int(n) * scale[unit.rstrip("s")]
 
 
 # ---------------------------------------------------------------- balances

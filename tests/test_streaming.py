@@ -151,3 +151,31 @@ def test_balance_view_after_compaction(spark, small, scratch):
     want = {r["client"]: r["amount"] for r in
             B.balances(B.cent_legs(distinct_records(read_table(spark, small, "transfer_log")))).collect()}
     assert got == pytest.approx(want)
+
+
+def _split_table_by_time(spark, base, name, folder):
+    """Write a table as several files cut at the same instants for every
+    table, so that records of one time slice land in the same micro-batch."""
+    df = read_table(spark, base, name)
+    both = read_table(spark, base, "transfer_log").select("ts").unionByName(
+        read_table(spark, base, "user_log").select("ts"))
+    lo, hi = [x.timestamp() for x in both.agg(F.min("ts"), F.max("ts")).first()]
+    step = (hi - lo) / PARTS + 1
+    for i in range(PARTS):
+        a, b = int((lo + i * step) * 1e6), int((lo + (i + 1) * step) * 1e6)
+        df.where((F.unix_micros("ts") >= a) & (F.unix_micros("ts") < b)) \
+            .coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_as_of_alerts_stream_equal_batch(spark, small, scratch):
+    from ledgerflow.operators.enrich import enrich_as_of
+    tr = _split_table_by_time(spark, small, "transfer_log", f"{scratch}/tr")
+    us = _split_table_by_time(spark, small, "user_log", f"{scratch}/us")
+    S.run_to_end(J.location_alert_as_of_job(_stream(spark, tr, "transfer_log"), _stream(spark, us, "user_log"),
+                                            f"{scratch}/out", f"{scratch}/ck"))
+    got = _rows(S.BatchLog(f"{scratch}/out").read(spark), ["seq", "user_city"])
+    batch = enrich_as_of(distinct_records(read_table(spark, small, "transfer_log")),
+                         read_table(spark, small, "user_log"))
+    want = _rows(batch.where(F.col("location") != F.col("user_city")), ["seq", "user_city"])
+    assert got == want
