@@ -72,17 +72,39 @@ def debtor_velocity(transfers: DataFrame, limit: float = BIG_AMOUNT_THRESHOLD,
 
 
 def structuring(transfers: DataFrame, low: float = 9000.0, high: float = BIG_AMOUNT_THRESHOLD,
-                span_seconds: int = 86400, min_count: int = 3) -> DataFrame:
-    """Near-threshold transfers (low <= amount <= high) preceded, within the
-    span ending at their own time, by at least ``min_count`` such transfers
-    of the same debtor (themselves included)."""
-    from pyspark.sql import Window
-    near = transfers.where((F.col("amount") >= low) & (F.col("amount") <= high))
-    us = F.unix_micros("ts")
-    w = (Window.partitionBy("debtor").orderBy(us)
-         .rangeBetween(-(span_seconds * 1_000_000) + 1, 0))
-    return (near.select("seq", "debtor", "ts", "amount",
-                        F.count(F.lit(1)).over(w).alias("count_24h"),
-                        F.sum("amount").over(w).alias("sum_24h"))
-            .where(F.col("count_24h") >= min_count)
-            .select("seq", "debtor", "ts", "count_24h", "sum_24h"))
+                span_seconds: int = 86400, min_count: int = 3,
+                num_chunks: int | None = None) -> DataFrame:
+    """Near-threshold transfers (low <= amount <= high) with at least
+    ``min_count`` near-threshold transfers of the same debtor in
+    ``(ts - span, ts]``, themselves included: ``seq, debtor, ts, count_24h,
+    sum_24h``.
+
+    A window count is a difference of running totals: the debtor's total up
+    to ``ts`` (all records at that instant included) minus its total up to
+    ``ts - span``, found by an as-of lookup. Both come from skew-safe ordered
+    scans, so a debtor with a large share of the traffic is spread over many
+    tasks. Sums run in decimals, so the difference is exact.
+    """
+    from ledgerflow.operators.ordered import carry_last, running_sums
+    near = (transfers.where((F.col("amount") >= low) & (F.col("amount") <= high))
+            .select("seq", "debtor", "ts", "amount",
+                    F.col("amount").cast("decimal(38,18)").alias("_x")))
+    run = running_sums(near, "debtor", ["ts", "seq"], {"_n": F.lit(1).cast("long"), "_s": F.col("_x")},
+                       num_chunks)
+    # Totals up to each instant: the last record of the same (debtor, ts).
+    at = (run.groupBy("debtor", "ts")
+          .agg(F.max_by(F.struct("_n", "_s"), "_n").alias("_upto")))
+    run = run.join(at, ["debtor", "ts"])
+    data = run.select("debtor", "ts", F.lit(0).alias("_side"), "seq",
+                      F.struct("_n", "_s").alias("_v"), F.lit(None).cast("long").alias("_probe"))
+    probes = run.select("debtor", (F.col("ts") - F.make_interval(secs=F.lit(span_seconds))).alias("ts"),
+                        F.lit(1).alias("_side"), "seq", F.lit(None).cast(data.schema["_v"].dataType)
+                        .alias("_v"), F.col("seq").alias("_probe"))
+    before = carry_last(data.unionByName(probes), "debtor", ["ts", "_side", "seq"], "_v", "_before",
+                        num_chunks)
+    before = before.where(F.col("_side") == 1).select(F.col("_probe").alias("seq"), "_before")
+    res = run.join(before, "seq", "left")
+    n = F.col("_upto._n") - F.coalesce(F.col("_before._n"), F.lit(0))
+    total = F.col("_upto._s") - F.coalesce(F.col("_before._s"), F.lit(0).cast("decimal(38,18)"))
+    return (res.select("seq", "debtor", "ts", n.alias("count_24h"), total.cast("double").alias("sum_24h"))
+            .where(F.col("count_24h") >= min_count))

@@ -82,25 +82,40 @@ def _apply(local: DataFrame, offs: DataFrame, fix: Column, out: str,
     return joined.withColumn(out, fix).drop(_CH, _FIRST, _LAST, _OFF, *extra_drop)
 
 
-def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str | Column,
-                out: str, num_chunks: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including
-    each row, in ``order``. Use integral values for exact sums."""
+def running_sums(df: DataFrame, key: str, order: Sequence[str], values: dict[str, str | Column],
+                 num_chunks: int | None = None) -> DataFrame:
+    """Add one column per entry of ``values``: the sum of that value over the
+    key's rows up to and including each row, in ``order``, all in one scan.
+    Use integral or decimal values for exact sums."""
     c, w, pos = _chunked(df, key, order, num_chunks)
-    val = F.col(value) if isinstance(value, str) else value
-    local = c.withColumn(out, F.sum(val).over(w.rowsBetween(_UNB, _CUR)))
+    frame = w.rowsBetween(_UNB, _CUR)
+    outs = list(values)
+    local = c.withColumns({o: F.sum(F.col(v) if isinstance(v, str) else v).over(frame)
+                           for o, v in values.items()})
     local = _fixed(local)
     summ = local.groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
-                                  F.max_by(F.col(out), pos).alias("_lf_tot"))
+                                  F.max_by(F.struct(*outs), pos).alias("_lf_tot"))
     summ = _same_key_runs(summ)
-    summ = summ.withColumn("_lf_cum", F.sum("_lf_tot").over(
-        Window.partitionBy("_lf_run").orderBy(_CH).rowsBetween(_UNB, _CUR)))
+    run = Window.partitionBy("_lf_run").orderBy(_CH).rowsBetween(_UNB, _CUR)
     wc = _chunk_order()
-    summ = summ.withColumn(_OFF, F.when(F.lag(_LAST).over(wc) == F.col(_FIRST),
-                                        F.lag("_lf_cum").over(wc)))
-    offs = summ.where(F.col(_OFF).isNotNull()).select(_CH, _FIRST, _OFF)
-    fix = F.when(F.col(key) == F.col(_FIRST), F.col(out) + F.col(_OFF)).otherwise(F.col(out))
-    return _apply(local, offs, fix, out)
+    for o in outs:
+        summ = summ.withColumn(f"_lf_cum_{o}", F.sum(F.col("_lf_tot")[o]).over(run))
+    summ = summ.withColumn("_lf_same", F.coalesce(F.lag(_LAST).over(wc) == F.col(_FIRST), F.lit(False)))
+    for o in outs:
+        summ = summ.withColumn(f"_lf_off_{o}", F.lag(f"_lf_cum_{o}").over(wc))
+    offs = summ.where("_lf_same").select(_CH, _FIRST, *[f"_lf_off_{o}" for o in outs])
+    joined = local.join(F.broadcast(offs), _CH, "left")
+    first = F.col(key) == F.col(_FIRST)
+    joined = joined.withColumns({o: F.when(first, F.col(o) + F.col(f"_lf_off_{o}")).otherwise(F.col(o))
+                                 for o in outs})
+    return joined.drop(_CH, _FIRST, *[f"_lf_off_{o}" for o in outs])
+
+
+def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str | Column,
+                out: str, num_chunks: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including
+    each row, in ``order``. Use integral values for exact sums."""
+    return running_sums(df, key, order, {out: value}, num_chunks)
 
 
 def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str,

@@ -40,3 +40,25 @@ def test_duplicates_and_round_trips(spark):
             if a != b and dict((r[0], r) for r in rows)[a][2:4] == dict((r[0], r) for r in rows)[b][2:4][::-1]
             and 0 < sb - sa <= 3600}
     assert trips == want
+
+
+def test_structuring_equals_range_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rnd = random.Random(3)
+    # A hot debtor with two thirds of the rows, equal instants, made-up amounts.
+    rows = [(i, rnd.randint(0, 4 * 86400) // 7 * 7, rnd.choice(["Hot"] * 6 + ["A", "B", "C"]), "X",
+             rnd.choice([9000.0, 9999.99, 12000.5, 14999.99, 15000.0, 8999.0, 16000.0]))
+            for i in range(400)]
+    t = _t(spark, rows)
+    near = t.where((F.col("amount") >= 9000) & (F.col("amount") <= 15000))
+    w = Window.partitionBy("debtor").orderBy(F.unix_micros("ts")).rangeBetween(-86400 * 1_000_000 + 1, 0)
+    want = {(r["seq"], r["c"], round(r["s"], 6)) for r in near.select(
+        "seq", F.count(F.lit(1)).over(w).alias("c"), F.sum("amount").over(w).alias("s")).collect()
+        if r["c"] >= 3}
+    for chunks in (1, 5):
+        got = {(r["seq"], r["count_24h"], round(r["sum_24h"], 6))
+               for r in A.structuring(t, num_chunks=chunks).collect()}
+        assert got == want
