@@ -54,8 +54,18 @@ def different_location(joined: DataFrame) -> DataFrame:
 
 def different_location_normalized(joined: DataFrame) -> DataFrame:
     """As ``different_location``, but both sides compared after NFC, outer
-    blank removal and lower-casing; accents themselves still count."""
-    return joined.where(normal_form("banktransfer_location") != normal_form("user_city"))
+    blank removal and lower-casing; accents themselves still count.
+
+    The normal form (partly a Python UDF) is computed once per distinct
+    spelling, a set that grows with the number of places rather than with the
+    traffic, and joined back by the stored text."""
+    def normals(col: str, name: str) -> DataFrame:
+        d = joined.select(col).distinct()
+        return d.withColumn(name, normal_form(col))
+
+    j = (joined.join(normals("banktransfer_location", "_nl"), "banktransfer_location")
+         .join(normals("user_city", "_nc"), "user_city"))
+    return j.where(F.col("_nl") != F.col("_nc")).drop("_nl", "_nc")
 
 
 def debtor_velocity(transfers: DataFrame, limit: float = BIG_AMOUNT_THRESHOLD,

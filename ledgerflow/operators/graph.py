@@ -61,7 +61,10 @@ def connected_components(transfers: DataFrame, max_rounds: int = 100) -> DataFra
     e = _cut(e)
     for _ in range(max_rounds):
         nxt = _cut(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        diff = (nxt.withColumn("_new", F.lit(True))
+                .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+                .where(F.col("_new").isNull() | F.col("_old").isNull()))
+        changed = diff.limit(1).count()
         e = nxt
         if changed == 0:
             break

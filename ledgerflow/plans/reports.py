@@ -105,9 +105,11 @@ def dedup_transfer_log(spark: SparkSession, base: str) -> DataFrame:
 
 def export_by_day(df: DataFrame, path: str) -> None:
     """Write records into ``path`` partitioned by UTC day; only the days
-    present in ``df`` are replaced (dynamic partition overwrite)."""
+    present in ``df`` are replaced (dynamic partition overwrite). A range
+    exchange on (day, ts) gives each task a contiguous slice of time, so a
+    busy day is split over several tasks and each task writes few files."""
     (df.withColumn("day", F.to_date("ts"))
-     .repartition("day")
+     .repartitionByRange("day", "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
