@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +17,32 @@ BALANCE_SCHEMA_ID = 106
 USER_TOPIC = "user"
 
 
-def append_new(rows: DataFrame, path: str, ident: str = "line_id") -> None:
-    """Append rows whose ``ident`` is not yet in the table at ``path``; a
-    rerun over the same input adds nothing."""
-    spark = rows.sparkSession
-    from ledgerflow.streaming.sinks import _exists
-    if _exists(spark, path):
-        have = spark.read.parquet(path).select(ident)
-        rows = rows.join(have, ident, "left_anti")
-    rows.write.mode("append").parquet(path)
-
-
 def load_files(lines: DataFrame, parse, out: str) -> DataFrame:
-    """Validate lines, quarantine rejects, append accepted rows in file order."""
-    ok, bad = parse(lines)
-    append_new(bad, f"{out}/quarantine")
-    append_new(ok.orderBy("path", "line_no"), f"{out}/accepted")
-    return ok.sparkSession.read.parquet(f"{out}/accepted")
+    """Validate raw lines, quarantine rejects, and add accepted rows to the
+    table at ``out/accepted`` in file order; return the whole table.
+
+    Loading is by file: a manifest (one row per loaded file) says which files
+    are in, so a rerun skips them without comparing against the loaded rows.
+    The rows of one load go to a folder named after its set of files and are
+    written with overwrite, then the manifest is republished; a load that
+    failed in between is simply redone into the same folder.
+    """
+    from ledgerflow.streaming.sinks import has_snapshot, publish_snapshot, read_snapshot
+    spark = lines.sparkSession
+    manifest_dir = f"{out}/manifest"
+    loaded = read_snapshot(spark, manifest_dir) if has_snapshot(spark, manifest_dir) else None
+    new = lines if loaded is None else lines.join(loaded.select("path"), "path", "left_anti")
+    files = new.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
+    # One row per file: the file list of a load is metadata, not data.
+    names = sorted(r["path"] for r in files.select("path").collect())
+    if names:
+        load_id = hashlib.sha1("\n".join(names).encode("utf-8")).hexdigest()[:16]
+        ok, bad = parse(new)
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine/load={load_id}")
+        ok.repartitionByRange("path", "line_no").write.mode("overwrite").parquet(
+            f"{out}/accepted/load={load_id}")
+        publish_snapshot(files if loaded is None else loaded.unionByName(files), manifest_dir)
+    return spark.read.parquet(f"{out}/accepted")
 
 
 def load_user_files(spark: SparkSession, base: str) -> DataFrame:

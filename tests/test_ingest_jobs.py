@@ -212,3 +212,18 @@ def test_rejects_account_for_every_input(spark, data_dir):
     records = len(_table(data_dir, "raw_records"))
     assert ingest.decode_topic_records(spark, base).count() + \
         ingest.undecodable_records(spark, base).count() == records
+
+
+def test_incremental_file_loads_add_each_line_once(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.sources import text_lines as TL
+    from ledgerflow.sources.tables import read_table
+    lines = read_table(spark, f"{data_dir}/sf0.01", "transfer_lines")
+    paths = sorted(r[0] for r in lines.select("path").distinct().collect())
+    first = lines.where(F.col("path").isin(paths[: len(paths) // 2]))
+    a = ingest.load_files(first, TL.parse_transfer_lines, scratch).count()
+    b = ingest.load_files(lines, TL.parse_transfer_lines, scratch)
+    again = ingest.load_files(lines, TL.parse_transfer_lines, scratch)
+    want = TL.parse_transfer_lines(lines)[0].count()
+    assert 0 < a < want == b.count() == again.count() == again.select("line_id").distinct().count()
