@@ -58,6 +58,22 @@ def _chunked(df: DataFrame, key: str, order: Sequence[str], num_chunks: int | No
     return c, w, pos
 
 
+_HEAD = "_lf_head"
+_TAIL = "_lf_tail"
+
+
+def _edge_flags(w) -> dict[str, Column]:
+    """First and last row of each (chunk, key), from the scan's own window."""
+    return {_HEAD: F.row_number().over(w) == 1, _TAIL: F.lead(F.lit(1)).over(w).isNull()}
+
+
+def _edges(local: DataFrame) -> DataFrame:
+    """Only the first and last row of each (chunk, key): the chunk summary
+    needs nothing else, so its aggregation runs over about one row per key
+    and chunk rather than over every row."""
+    return local.where(F.col(_HEAD) | F.col(_TAIL))
+
+
 def _fixed(local: DataFrame) -> DataFrame:
     """Write the windowed chunks once so that every later read agrees."""
     work_dir(local.sparkSession)
@@ -79,7 +95,7 @@ def _same_key_runs(summ: DataFrame) -> DataFrame:
 def _apply(local: DataFrame, offs: DataFrame, fix: Column, out: str,
            extra_drop: Sequence[str] = ()) -> DataFrame:
     joined = local.join(F.broadcast(offs), _CH, "left")
-    return joined.withColumn(out, fix).drop(_CH, _FIRST, _LAST, _OFF, *extra_drop)
+    return joined.withColumn(out, fix).drop(_CH, _FIRST, _LAST, _OFF, _HEAD, _TAIL, *extra_drop)
 
 
 def running_sums(df: DataFrame, key: str, order: Sequence[str], values: dict[str, str | Column],
@@ -90,10 +106,10 @@ def running_sums(df: DataFrame, key: str, order: Sequence[str], values: dict[str
     c, w, pos = _chunked(df, key, order, num_chunks)
     frame = w.rowsBetween(_UNB, _CUR)
     outs = list(values)
-    local = c.withColumns({o: F.sum(F.col(v) if isinstance(v, str) else v).over(frame)
-                           for o, v in values.items()})
+    local = c.withColumns({**{o: F.sum(F.col(v) if isinstance(v, str) else v).over(frame)
+                              for o, v in values.items()}, **_edge_flags(w)})
     local = _fixed(local)
-    summ = local.groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
+    summ = _edges(local).groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
                                   F.max_by(F.struct(*outs), pos).alias("_lf_tot"))
     summ = _same_key_runs(summ)
     run = Window.partitionBy("_lf_run").orderBy(_CH).rowsBetween(_UNB, _CUR)
@@ -108,7 +124,7 @@ def running_sums(df: DataFrame, key: str, order: Sequence[str], values: dict[str
     first = F.col(key) == F.col(_FIRST)
     joined = joined.withColumns({o: F.when(first, F.col(o) + F.col(f"_lf_off_{o}")).otherwise(F.col(o))
                                  for o in outs})
-    return joined.drop(_CH, _FIRST, *[f"_lf_off_{o}" for o in outs])
+    return joined.drop(_CH, _FIRST, _HEAD, _TAIL, *[f"_lf_off_{o}" for o in outs])
 
 
 def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str | Column,
@@ -123,9 +139,9 @@ def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str
     """Add ``out``: the greatest ``value`` among the key's earlier rows in
     ``order`` (null for the first row)."""
     c, w, pos = _chunked(df, key, order, num_chunks)
-    local = c.withColumn(out, F.max(value).over(w.rowsBetween(_UNB, -1)))
+    local = c.withColumns({out: F.max(value).over(w.rowsBetween(_UNB, -1)), **_edge_flags(w)})
     local = _fixed(local)
-    summ = local.groupBy(_CH).agg(
+    summ = _edges(local).groupBy(_CH).agg(
         F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
         F.max_by(F.greatest(F.col(out), F.col(value)), pos).alias("_lf_tot"))
     summ = _same_key_runs(summ)
@@ -145,9 +161,10 @@ def carry_last(df: DataFrame, key: str, order: Sequence[str], value: str,
     """Add ``out``: the last non-null ``value`` among the key's rows up to and
     including each row, in ``order`` (an as-of lookup)."""
     c, w, pos = _chunked(df, key, order, num_chunks)
-    local = c.withColumn(out, F.last(value, ignorenulls=True).over(w.rowsBetween(_UNB, _CUR)))
+    local = c.withColumns({out: F.last(value, ignorenulls=True).over(w.rowsBetween(_UNB, _CUR)),
+                           **_edge_flags(w)})
     local = _fixed(local)
-    summ = local.groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
+    summ = _edges(local).groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
                                   F.max_by(F.col(out), pos).alias("_lf_tot"))
     summ = _same_key_runs(summ)
     summ = summ.withColumn("_lf_cum", F.last("_lf_tot", ignorenulls=True).over(
@@ -167,18 +184,17 @@ def previous_row(df: DataFrame, key: str, order: Sequence[str], value: str | Col
     c, w, pos = _chunked(df, key, order, num_chunks)
     val = F.col(value) if isinstance(value, str) else value
     local = (c.withColumn("_lf_v", val)
-             .withColumn(out, F.lag("_lf_v").over(w))
-             .withColumn("_lf_isfirst", F.row_number().over(w) == 1))
+             .withColumns({out: F.lag("_lf_v").over(w), **_edge_flags(w)}))
     local = _fixed(local)
-    summ = local.groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
+    summ = _edges(local).groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
                                   F.max_by(F.col("_lf_v"), pos).alias("_lf_tot"))
     wc = _chunk_order()
     summ = summ.withColumn(_OFF, F.when(F.lag(_LAST).over(wc) == F.col(_FIRST),
                                         F.lag("_lf_tot").over(wc)))
     offs = summ.where(F.col(_OFF).isNotNull()).select(_CH, _FIRST, _OFF)
-    fix = F.when(F.col("_lf_isfirst") & (F.col(key) == F.col(_FIRST)), F.col(_OFF)) \
+    fix = F.when(F.col(_HEAD) & (F.col(key) == F.col(_FIRST)), F.col(_OFF)) \
         .otherwise(F.col(out))
-    return _apply(local, offs, fix, out, ("_lf_v", "_lf_isfirst"))
+    return _apply(local, offs, fix, out, ("_lf_v",))
 
 
 def next_row(df: DataFrame, key: str, order: Sequence[str], value: str | Column,
@@ -188,15 +204,14 @@ def next_row(df: DataFrame, key: str, order: Sequence[str], value: str | Column,
     c, w, pos = _chunked(df, key, order, num_chunks)
     val = F.col(value) if isinstance(value, str) else value
     local = (c.withColumn("_lf_v", val)
-             .withColumn(out, F.lead("_lf_v").over(w))
-             .withColumn("_lf_islast", F.lead(F.lit(1)).over(w).isNull()))
+             .withColumns({out: F.lead("_lf_v").over(w), **_edge_flags(w)}))
     local = _fixed(local)
-    summ = local.groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
+    summ = _edges(local).groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
                                   F.min_by(F.col("_lf_v"), pos).alias("_lf_head"))
     wc = _chunk_order()
     summ = summ.withColumn(_OFF, F.when(F.lead(_FIRST).over(wc) == F.col(_LAST),
                                         F.lead("_lf_head").over(wc)))
     offs = summ.where(F.col(_OFF).isNotNull()).select(_CH, F.col(_LAST), _OFF)
-    fix = F.when(F.col("_lf_islast") & (F.col(key) == F.col(_LAST)), F.col(_OFF)) \
+    fix = F.when(F.col(_TAIL) & (F.col(key) == F.col(_LAST)), F.col(_OFF)) \
         .otherwise(F.col(out))
-    return _apply(local, offs, fix, out, ("_lf_v", "_lf_islast"))
+    return _apply(local, offs, fix, out, ("_lf_v",))

@@ -31,17 +31,19 @@ def distinct_stream_records(transfers: DataFrame, lateness: str = "3 days") -> D
 
 
 def redelivered_records(transfers: DataFrame) -> DataFrame:
-    """Records delivered more than once: ``seq, copies, credit, amount``."""
-    return (transfers.groupBy("seq")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.any_value("credit").alias("credit"),
-                 F.any_value("amount").alias("amount"))
-            .where(F.col("copies") >= 2))
+    """Records delivered more than once: ``seq, copies, credit, amount``.
+    Copies are identical, so grouping by the offset with the reported fields
+    counts them with a hash aggregation."""
+    return (transfers.groupBy("seq", "credit", "amount")
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2)
+            .select("seq", "copies", "credit", "amount"))
 
 
 def self_transfers(transfers: DataFrame) -> DataFrame:
     """Transfers whose payer and receiver are the same exact text."""
-    return (distinct_records(transfers).where(F.col("debtor") == F.col("credit"))
+    return (distinct_records(transfers, ["credit", "debtor", "amount", "ts"])
+            .where(F.col("debtor") == F.col("credit"))
             .select("seq", "credit", "amount", "ts"))
 
 
