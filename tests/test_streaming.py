@@ -179,3 +179,13 @@ def test_as_of_alerts_stream_equal_batch(spark, small, scratch):
                          read_table(spark, small, "user_log"))
     want = _rows(batch.where(F.col("location") != F.col("user_city")), ["seq", "user_city"])
     assert got == want
+
+
+def test_debug_print_stream_runs(spark, small):
+    from ledgerflow.operators.quality import debug_lines
+    q = J.debug_print(read_log(spark, f"{small}/transfer_log.parquet", "transfer_log", stream=True),
+                      debug_lines)
+    S.run_to_end(q)
+    # The console sink prints from the JVM; check that every row went through it.
+    printed = sum(p["numInputRows"] for p in q.recentProgress)
+    assert printed == read_table(spark, small, "transfer_log").count()
