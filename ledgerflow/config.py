@@ -13,8 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session options every job relies on: UTC time, adaptive execution with
-# skew-join splitting, and RocksDB for streaming state that outgrows memory.
+# skew-join splitting, RocksDB for streaming state that outgrows memory, and
+# removal by Spark of the checkpoint files of DataFrames no longer referenced
+# (ordered scans and graph iterations checkpoint often).
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
