@@ -57,8 +57,8 @@ def amount_band(c) -> Column:
 def leading_digit(c) -> Column:
     """First nonzero decimal digit of |amount| (amount must be finite, != 0).
 
-    Read from the plain decimal text of the value, so that 0.3 gives 3 even
-    though its binary value lies just below.
+    Read from the shortest decimal text of the value (such as 0.3 or 1.0E7),
+    so that 0.3 gives 3 even though its binary value lies just below; in that
+    text the first nonzero digit always belongs to the significand.
     """
-    x = F.abs(col_of(c)).cast("decimal(38,18)").cast("string")
-    return F.regexp_extract(x, r"([1-9])", 1).cast("int")
+    return F.regexp_extract(F.abs(col_of(c)).cast("string"), r"([1-9])", 1).cast("int")

@@ -10,12 +10,10 @@ is spread over many tasks.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.amounts import amount_band, is_finite
+from ledgerflow.functions.amounts import amount_band, is_finite, leading_digit
 from ledgerflow.operators.ordered import running_sum
 
 
@@ -104,7 +102,7 @@ def percentiles_by_location(transfers: DataFrame, num_chunks: int | None = None)
 def first_digit_profile(transfers: DataFrame) -> DataFrame:
     """Leading-digit counts per receiver, with the logarithmic-law share."""
     t = transfers.where(is_finite("amount") & (F.abs("amount") >= 0.01))
-    digit = F.regexp_extract(F.abs("amount").cast("string"), "([1-9])", 1).cast("int")
+    digit = leading_digit("amount")
     per = t.groupBy("credit", digit.alias("digit")).agg(F.count(F.lit(1)).alias("n"))
     tot = t.groupBy("credit").agg(F.count(F.lit(1)).alias("_tot"))
     return (per.join(tot, "credit")
@@ -127,5 +125,3 @@ def robust_outliers(transfers: DataFrame, min_count: int = 20, cutoff: float = 5
         "score", (F.col("amount") - F.col("median")) / (F.lit(1.4826) * F.col("mad")))
     return s.where(F.col("score") > cutoff).select("seq", "credit", "amount", "median", "score")
 
-
-BENFORD = {d: math.log10(1 + 1 / d) for d in range(1, 10)}

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from ledgerflow.functions.amounts import amount_band, above, cents_to_amount, is_finite, to_cents
 from ledgerflow.functions.dates import format_date_text, parse_date_text
 from ledgerflow.functions.text import normal_form
@@ -65,4 +62,3 @@ def test_debug_line_format(spark):
                         '"date": "date", "location": "Location"}')
     assert lines[1].startswith('null, {"amount": NaN, ')
     assert float(lines[2].split('"amount": ')[1].split(",")[0]) == 1e7
-    assert F is not None

@@ -63,3 +63,16 @@ def test_lookup(spark, base):
     assert [tuple(r) for r in balances.balance_lookup_one(spark, base, "Cy").collect()] == \
         [("Cy", pytest.approx(0.20))]
     assert balances.balance_lookup_one(spark, base, "Dee").count() == 0
+
+
+def test_upsert_into_current_table(spark, base):
+    from ledgerflow.operators.changelog import current_users as reduce_log
+    from ledgerflow.operators.changelog import upsert_current
+    from ledgerflow.sources.tables import read_table
+    log = read_table(spark, base, "user_log")
+    empty = reduce_log(log.limit(0))
+    first = upsert_current(empty, log.where("seq <= 1"))
+    both = upsert_current(first, log.where("seq >= 2"))
+    again = upsert_current(both, log)
+    want = sorted(tuple(r) for r in reduce_log(log).collect())
+    assert sorted(tuple(r) for r in both.collect()) == want == sorted(tuple(r) for r in again.collect())
