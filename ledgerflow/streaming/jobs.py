@@ -46,11 +46,35 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | No
     return w.queryName(name) if name else w
 
 
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def _start(writer, spark, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+    """Start a query. A run that drains what is there (``availableNow``) skips
+    the extra micro-batch that only moves the watermark: every output here is
+    final when emitted, and state is evicted on the next run. Continuous
+    triggers keep those batches so that idle state still expires. A query
+    takes its settings when it starts, so the change is scoped to the start."""
+    drain = (trigger or AVAILABLE_NOW).get("availableNow", False)
+    old = spark.conf.get(_IDLE_BATCHES, None)
+    if drain:
+        spark.conf.set(_IDLE_BATCHES, "false")
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        if drain:
+            if old is None:
+                spark.conf.unset(_IDLE_BATCHES)
+            else:
+                spark.conf.set(_IDLE_BATCHES, old)
+
+
 def write_log(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
               name: str | None = None) -> StreamingQuery:
     """Append records to a Parquet topic folder. The file sink keeps a commit
     log next to the data, so each record is published exactly once."""
-    return _writer(df, checkpoint, trigger, name).format("parquet").outputMode("append").start(path)
+    w = _writer(df, checkpoint, trigger, name).format("parquet").outputMode("append")
+    return _start(w, df.sparkSession, trigger, path)
 
 
 def write_batches(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
@@ -63,8 +87,8 @@ def write_batches(df: DataFrame, path: str, checkpoint: str, output_mode: str =
         out = transform(batch, batch_id) if transform else batch
         log.write_batch(out, batch_id)
 
-    return (_writer(df, checkpoint, trigger, name).outputMode(output_mode)
-            .foreachBatch(handle).start())
+    w = _writer(df, checkpoint, trigger, name).outputMode(output_mode).foreachBatch(handle)
+    return _start(w, df.sparkSession, trigger)
 
 
 def debug_print(df: DataFrame, lines, trigger: dict | None = None) -> StreamingQuery:
@@ -172,8 +196,8 @@ def user_balance_job(transfers: DataFrame, path: str, checkpoint: str,
         if leaderboard:
             publish_snapshot(top_balances(balance_view(spark, path), top_n), leaderboard)
 
-    return (_writer(changes, checkpoint, trigger, None).outputMode("update")
-            .foreachBatch(per_batch).start())
+    w = _writer(changes, checkpoint, trigger, None).outputMode("update").foreachBatch(per_batch)
+    return _start(w, spark, trigger)
 
 
 def balance_view(spark, path: str) -> DataFrame:
@@ -211,7 +235,8 @@ def balance_updates_job(transfers: DataFrame, path: str, checkpoint: str,
             (cents.cast("double") / 100.0).alias("balance"))
         log.write_batch(out, batch_id)
 
-    return _writer(t, checkpoint, trigger, None).outputMode("append").foreachBatch(per_batch).start()
+    w = _writer(t, checkpoint, trigger, None).outputMode("append").foreachBatch(per_batch)
+    return _start(w, spark, trigger)
 
 
 def balance_update_log(spark, path: str) -> DataFrame:

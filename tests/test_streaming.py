@@ -46,8 +46,7 @@ def test_balances_stream_equals_batch(spark, small, scratch):
     q = J.user_balance_job(_stream(spark, src, "transfer_log"), f"{scratch}/bal", f"{scratch}/ck",
                            leaderboard=f"{scratch}/top")
     S.run_to_end(q)
-    # One batch per file, plus possibly one without data that moves the watermark.
-    assert len(S.BatchLog(f"{scratch}/bal").committed(spark)) >= PARTS
+    assert len(S.BatchLog(f"{scratch}/bal").committed(spark)) == PARTS
     got = {r["client"]: r["amount"] for r in J.balance_view(spark, f"{scratch}/bal").collect()}
     want = {r["client"]: r["amount"] for r in
             B.balances(B.cent_legs(distinct_records(read_table(spark, small, "transfer_log")))).collect()}
