@@ -42,18 +42,18 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, from the session.
 
-    Raises when the cluster names none: a machine-local fallback would break
-    as soon as a second executor takes part.
+    This is the folder named by ``spark.checkpoint.dir``. Where the session
+    names none, a folder below the session's warehouse directory is used
+    (on a cluster that is the shared table storage) and set as the checkpoint
+    folder; a machine-local temporary folder is never invented.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on shared storage")
+        if not d:
+            d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerflow_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

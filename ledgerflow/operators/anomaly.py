@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import is_finite
+from ledgerflow.functions.dates import utc_hour_of_day, utc_instant
 from ledgerflow.operators.enrich import enrich_as_of
 
 NEW_RECEIVER_WEIGHT = 2.0
@@ -32,7 +33,7 @@ def fit_profiles(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     prof = h.groupBy("debtor").agg(F.count(F.lit(1)).alias("n_hist"),
                                    F.avg("_la").alias("mu"), F.stddev_pop("_la").alias("sigma"))
     pairs = h.groupBy("debtor", "credit").agg(F.count(F.lit(1)).alias("pair_n"))
-    hours = h.groupBy("debtor", F.hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("hour_n"))
+    hours = h.groupBy("debtor", utc_hour_of_day("ts").alias("hour")).agg(F.count(F.lit(1)).alias("hour_n"))
     return prof, pairs, hours
 
 
@@ -43,7 +44,7 @@ def score_transfers(new: DataFrame, prof: DataFrame, pairs: DataFrame, hours: Da
             .select("seq", (F.col("location") != F.col("user_city")).alias("away_from_home")))
     s = (t.join(prof, "debtor", "left")
          .join(pairs, ["debtor", "credit"], "left")
-         .join(hours, [t["debtor"] == hours["debtor"], F.hour(t["ts"]) == hours["hour"]], "left")
+         .join(hours, [t["debtor"] == hours["debtor"], utc_hour_of_day(t["ts"]) == hours["hour"]], "left")
          .drop(hours["debtor"])
          .join(away, "seq", "left"))
     known = F.col("n_hist") >= MIN_HISTORY
@@ -64,6 +65,6 @@ def score_transfers(new: DataFrame, prof: DataFrame, pairs: DataFrame, hours: Da
 
 def anomaly_scores(transfers: DataFrame, user_log: DataFrame, cutoff) -> DataFrame:
     """Fit on transfers before ``cutoff``, score those at or after it."""
-    at = F.lit(cutoff).cast("timestamp")
+    at = utc_instant(cutoff)
     prof, pairs, hours = fit_profiles(transfers.where(F.col("ts") < at))
     return score_transfers(transfers.where(F.col("ts") >= at), prof, pairs, hours, user_log)

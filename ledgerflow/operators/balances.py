@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import cents_to_amount, is_finite, to_cents
+from ledgerflow.functions.dates import utc_date, utc_instant, utc_month
 from ledgerflow.operators.ordered import running_sum
 from ledgerflow.operators.records import transfer_legs
 
@@ -44,15 +45,14 @@ def balance_updates(legs: DataFrame, num_chunks: int | None = None) -> DataFrame
 
 def balances_as_of(legs: DataFrame, at) -> DataFrame:
     """Balances counting only legs with ts <= ``at`` (pushed to the scan)."""
-    return balances(legs.where(F.col("ts") <= F.lit(at).cast("timestamp")))
+    return balances(legs.where(F.col("ts") <= utc_instant(at)))
 
 
 def _client_periods(legs: DataFrame, period: str) -> DataFrame:
     """Per client and period: net cents, positive and negative cents; then the
     running total over the client's periods. The window runs over one row per
     (client, period), a count bounded by the calendar, not by the traffic."""
-    g = legs.groupBy("client", F.trunc(F.to_date("ts"), period).alias("period")
-                     if period in ("month", "year") else F.to_date("ts").alias("period"))
+    g = legs.groupBy("client", (utc_month("ts") if period == "month" else utc_date("ts")).alias("period"))
     per = g.agg(F.sum("cents").alias("net"),
                 F.sum(F.when(F.col("cents") > 0, F.col("cents")).otherwise(0)).alias("pos"),
                 F.sum(F.when(F.col("cents") < 0, -F.col("cents")).otherwise(0)).alias("neg"))
@@ -85,7 +85,7 @@ def first_negative(updates: DataFrame) -> DataFrame:
 
 def conservation(legs: DataFrame) -> DataFrame:
     """Per UTC day: legs, distinct transfers, net (must be 0) and ok."""
-    return (legs.groupBy(F.to_date("ts").alias("day"))
+    return (legs.groupBy(utc_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("legs"), F.countDistinct("seq").alias("transfers"),
                  F.sum("cents").alias("_net"))
             .select("day", "legs", "transfers", cents_to_amount("_net").alias("net"),

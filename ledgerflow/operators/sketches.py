@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import is_finite
+from ledgerflow.functions.dates import utc_date
 
 QUANTILE_ACCURACY = 10000
 
@@ -46,7 +47,7 @@ def daily_active_parties(transfers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: records (exact) and distinct parties, payer or receiver
     (HyperLogLog++ with relative standard deviation ``rsd``)."""
     parties = F.posexplode(F.array("debtor", "credit"))
-    t = transfers.select(F.to_date("ts").alias("day"), parties.alias("side", "party"))
+    t = transfers.select(utc_date("ts").alias("day"), parties.alias("side", "party"))
     return (t.groupBy("day")
             .agg(F.count(F.when(F.col("side") == 0, 1)).alias("transfers"),
                  F.approx_count_distinct("party", rsd).alias("parties")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import amount_band, is_finite, leading_digit
+from ledgerflow.functions.dates import utc_date, utc_hour
 from ledgerflow.operators.ordered import running_sum
 
 
@@ -30,7 +31,7 @@ def top_parties(transfers: DataFrame, party: str, total_name: str, n: int = 100)
 
 def hourly_by_location(transfers: DataFrame) -> DataFrame:
     fin = is_finite("amount")
-    return (transfers.groupBy("location", F.date_trunc("hour", "ts").alias("hour"))
+    return (transfers.groupBy("location", utc_hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("transfers"),
                  F.coalesce(F.sum(F.when(fin, F.col("amount"))), F.lit(0.0)).alias("volume"),
                  F.max(F.when(fin, F.col("amount"))).alias("max_amount")))
@@ -39,7 +40,7 @@ def hourly_by_location(transfers: DataFrame) -> DataFrame:
 def volume_rollup(transfers: DataFrame) -> DataFrame:
     """Grouping sets (location, day), (location), (day), (): a cube; level is
     the grouping id (0 both set, 1 location only, 2 day only, 3 total)."""
-    t = transfers.where(is_finite("amount")).withColumn("day", F.to_date("ts"))
+    t = transfers.where(is_finite("amount")).withColumn("day", utc_date("ts"))
     return (t.cube("location", "day")
             .agg(F.grouping_id().cast("int").alias("level"),
                  F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("volume"))

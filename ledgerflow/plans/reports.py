@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import utc_date
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import records as R
 from ledgerflow.operators import sketches as K
@@ -108,7 +109,7 @@ def export_by_day(df: DataFrame, path: str) -> None:
     present in ``df`` are replaced (dynamic partition overwrite). A range
     exchange on (day, ts) gives each task a contiguous slice of time, so a
     busy day is split over several tasks and each task writes few files."""
-    (df.withColumn("day", F.to_date("ts"))
+    (df.withColumn("day", utc_date("ts"))
      .repartitionByRange("day", "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
