@@ -63,5 +63,40 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 
 
 def default_parallelism(spark: SparkSession) -> int:
-    """Partition count for explicit range exchanges: the shuffle setting."""
+    """The session's shuffle partition count: the upper bound for explicit
+    partition counts."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+TARGET_PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def _clamp(spark: SparkSession, size_bytes: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    upper = max(default_parallelism(spark), cores)
+    want = -(-int(size_bytes) // TARGET_PARTITION_BYTES)
+    return max(cores, min(upper, want))
+
+
+def partitions_for_size(spark: SparkSession, size_bytes: int) -> int:
+    """Partitions for ``size_bytes`` of data: about 64 MB each, at least one
+    per core, at most the session's shuffle partition count."""
+    return _clamp(spark, size_bytes)
+
+
+def partitions_for(df) -> int:
+    """Partitions for a DataFrame, from Catalyst's size estimate of its plan
+    (no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return _clamp(df.sparkSession, int(str(size)))
+
+
+def partitions_for_paths(spark: SparkSession, *paths: str) -> int:
+    """Partitions for the files below ``paths``, from their byte count."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    return _clamp(spark, total)

@@ -93,8 +93,8 @@ def pagerank(transfers: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     sums. Each iteration runs two jobs: the checkpoint of the new ranks and
     one aggregate giving both the convergence test and the dangling mass.
     """
-    from ledgerflow.config import default_parallelism
-    parts = num_partitions or default_parallelism(transfers.sparkSession)
+    from ledgerflow.config import partitions_for
+    parts = num_partitions or partitions_for(transfers)
     t = transfers.where(F.col("debtor") != F.col("credit"))
     w = t.groupBy(F.col("debtor").alias("src"), F.col("credit").alias("dst")) \
         .agg(F.count(F.lit(1)).alias("w"))

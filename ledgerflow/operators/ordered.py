@@ -38,7 +38,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.config import default_parallelism, work_dir
+from ledgerflow.config import partitions_for, work_dir
 
 _CH = "_lf_chunk"
 _FIRST = "_lf_first"
@@ -49,7 +49,8 @@ _CUR = Window.currentRow
 
 
 def _chunked(df: DataFrame, key: str, order: Sequence[str], num_chunks: int | None):
-    n = num_chunks or default_parallelism(df.sparkSession)
+    # By default, chunks of about 64 MB of input, capped by the shuffle setting.
+    n = num_chunks or partitions_for(df)
     ordcols = [F.col(c) for c in order]
     c = (df.repartitionByRange(n, F.col(key), *ordcols)
          .withColumn(_CH, F.spark_partition_id()))

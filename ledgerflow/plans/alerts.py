@@ -11,7 +11,7 @@ from ledgerflow.operators import patterns as P
 from ledgerflow.operators.changelog import current_users
 from ledgerflow.operators.enrich import JOINED_COLUMNS, enrich_current
 from ledgerflow.operators.quality import late_records
-from ledgerflow.plans.common import run_dir, stream, transfers, user_log
+from ledgerflow.plans.common import run_dir, stream, stream_partitions, transfers, user_log
 from ledgerflow.schemas import TRANSFER_LOG
 from ledgerflow.streaming import jobs as J
 from ledgerflow.streaming.sinks import BatchLog, publish_snapshot, run_to_end
@@ -21,7 +21,8 @@ def big_amount_alert_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream the transfer log and publish transfers above 15000 unchanged."""
     out = run_dir(spark, "big_amount_alerts")
     run_to_end(J.big_amount_alert_job(stream(spark, base, "transfer_log"),
-                                      f"{out}/alerts", f"{out}/checkpoint"))
+                                      f"{out}/alerts", f"{out}/checkpoint",
+                                      partitions=stream_partitions(spark, base, "transfer_log")))
     return (spark.read.schema(TRANSFER_LOG).parquet(f"{out}/alerts")
             .select("seq", "key", "amount", "debtor", "credit", "date", "location"))
 
@@ -31,7 +32,8 @@ def burst_alert_job(spark: SparkSession, base: str) -> DataFrame:
     3-second window."""
     out = run_dir(spark, "burst_alerts")
     run_to_end(J.burst_alert_job(stream(spark, base, "transfer_log"),
-                                 f"{out}/alerts", f"{out}/checkpoint"))
+                                 f"{out}/alerts", f"{out}/checkpoint",
+                                 partitions=stream_partitions(spark, base, "transfer_log")))
     return J.burst_alert_table(spark, f"{out}/alerts")
 
 
@@ -157,7 +159,8 @@ def _enriched(spark: SparkSession, base: str, alerts_only: bool) -> DataFrame:
     out = run_dir(spark, "location_alerts" if alerts_only else "enriched_transfers")
     publish_snapshot(current_users(user_log(spark, base)), f"{out}/users")
     run_to_end(J.enriched_transfer_job(stream(spark, base, "transfer_log"), f"{out}/users",
-                                       f"{out}/records", f"{out}/checkpoint", alerts_only))
+                                       f"{out}/records", f"{out}/checkpoint", alerts_only,
+                                       partitions=stream_partitions(spark, base, "transfer_log")))
     return _read_joined(spark, f"{out}/records")
 
 
@@ -174,7 +177,9 @@ def location_alert_as_of_job(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "location_alerts_as_of")
     run_to_end(J.location_alert_as_of_job(stream(spark, base, "transfer_log"),
                                           stream(spark, base, "user_log"),
-                                          f"{out}/records", f"{out}/checkpoint"))
+                                          f"{out}/records", f"{out}/checkpoint",
+                                          partitions=stream_partitions(spark, base, "transfer_log",
+                                                                       "user_log")))
     return _read_joined(spark, f"{out}/records")
 
 

@@ -9,7 +9,7 @@ from ledgerflow.functions.amounts import cents_to_amount
 from ledgerflow.operators import balances as B
 from ledgerflow.operators.changelog import current_users
 from ledgerflow.operators.records import transfer_legs as split_legs
-from ledgerflow.plans.common import run_dir, stream, table, transfers, user_log
+from ledgerflow.plans.common import run_dir, stream, stream_partitions, table, transfers, user_log
 from ledgerflow.sources.wire import decode_records, field_value, has_fields
 from ledgerflow.streaming import jobs as J
 from ledgerflow.streaming.sinks import publish_snapshot, read_snapshot, run_to_end
@@ -27,7 +27,8 @@ def user_balance_job(spark: SparkSession, base: str) -> DataFrame:
     """Stream transfers into the exactly-once balance table; return the view."""
     out = run_dir(spark, "user_balance")
     run_to_end(J.user_balance_job(stream(spark, base, "transfer_log"), f"{out}/balances",
-                                  f"{out}/checkpoint"))
+                                  f"{out}/checkpoint",
+                                  partitions=stream_partitions(spark, base, "transfer_log")))
     return J.balance_view(spark, f"{out}/balances")
 
 
@@ -35,7 +36,8 @@ def live_balance_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """Stream transfers, refreshing the top-10 balances after each batch."""
     out = run_dir(spark, "balance_leaderboard")
     run_to_end(J.user_balance_job(stream(spark, base, "transfer_log"), f"{out}/balances",
-                                  f"{out}/checkpoint", leaderboard=f"{out}/leaderboard"))
+                                  f"{out}/checkpoint", leaderboard=f"{out}/leaderboard",
+                                  partitions=stream_partitions(spark, base, "transfer_log")))
     return read_snapshot(spark, f"{out}/leaderboard")
 
 

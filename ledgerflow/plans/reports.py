@@ -11,7 +11,7 @@ from ledgerflow.operators import quality as Q
 from ledgerflow.operators import records as R
 from ledgerflow.operators import sketches as K
 from ledgerflow.operators import volume as V
-from ledgerflow.plans.common import run_dir, stream, table, transfers
+from ledgerflow.plans.common import run_dir, stream, stream_partitions, table, transfers
 from ledgerflow.schemas import TRANSFER_LOG
 from ledgerflow.streaming import jobs as J
 from ledgerflow.streaming.sinks import run_to_end
@@ -100,7 +100,8 @@ def dedup_transfer_log(spark: SparkSession, base: str) -> DataFrame:
     """Stream the log, dropping redelivered copies, into a table."""
     out = run_dir(spark, "dedup_transfer_log")
     run_to_end(J.dedup_job(stream(spark, base, "transfer_log"), f"{out}/transfers",
-                           f"{out}/checkpoint"))
+                           f"{out}/checkpoint",
+                           partitions=stream_partitions(spark, base, "transfer_log")))
     return spark.read.schema(TRANSFER_LOG).parquet(f"{out}/transfers")
 
 

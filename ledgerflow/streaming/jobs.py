@@ -49,37 +49,48 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | No
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def _start(writer, spark, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(writer, spark, trigger: dict | None, path: str | None = None,
+           partitions: int | None = None) -> StreamingQuery:
     """Start a query. A run that drains what is there (``availableNow``) skips
     the extra micro-batch that only moves the watermark: every output here is
     final when emitted, and state is evicted on the next run. Continuous
-    triggers keep those batches so that idle state still expires. A query
-    takes its settings when it starts, so the change is scoped to the start."""
+    triggers keep those batches so that idle state still expires.
+    ``partitions`` sets the shuffle and state partition count of a new query
+    (a checkpoint keeps the count it started with). A query takes its
+    settings when it starts, so both changes are scoped to the start."""
     drain = (trigger or AVAILABLE_NOW).get("availableNow", False)
-    old = spark.conf.get(_IDLE_BATCHES, None)
+    scoped = {}
     if drain:
-        spark.conf.set(_IDLE_BATCHES, "false")
+        scoped[_IDLE_BATCHES] = "false"
+    if partitions:
+        scoped[_PARTITIONS] = str(partitions)
+    old = {k: spark.conf.get(k, None) for k in scoped}
+    for k, v in scoped.items():
+        spark.conf.set(k, v)
     try:
         return writer.start(path) if path else writer.start()
     finally:
-        if drain:
-            if old is None:
-                spark.conf.unset(_IDLE_BATCHES)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
             else:
-                spark.conf.set(_IDLE_BATCHES, old)
+                spark.conf.set(k, v)
 
 
 def write_log(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-              name: str | None = None) -> StreamingQuery:
+              name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Append records to a Parquet topic folder. The file sink keeps a commit
     log next to the data, so each record is published exactly once."""
     w = _writer(df, checkpoint, trigger, name).format("parquet").outputMode("append")
-    return _start(w, df.sparkSession, trigger, path)
+    return _start(w, df.sparkSession, trigger, path, partitions)
 
 
 def write_batches(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
                   trigger: dict | None = None, name: str | None = None,
-                  transform=None) -> StreamingQuery:
+                  transform=None, partitions: int | None = None) -> StreamingQuery:
     """Write each micro-batch (optionally transformed) to a ``BatchLog``."""
     log = BatchLog(path)
 
@@ -88,7 +99,7 @@ def write_batches(df: DataFrame, path: str, checkpoint: str, output_mode: str =
         log.write_batch(out, batch_id)
 
     w = _writer(df, checkpoint, trigger, name).outputMode(output_mode).foreachBatch(handle)
-    return _start(w, df.sparkSession, trigger)
+    return _start(w, df.sparkSession, trigger, partitions=partitions)
 
 
 def debug_print(df: DataFrame, lines, trigger: dict | None = None) -> StreamingQuery:
@@ -100,16 +111,18 @@ def debug_print(df: DataFrame, lines, trigger: dict | None = None) -> StreamingQ
 # ----------------------------------------------------------------- alerts
 
 def big_amount_alert_job(transfers: DataFrame, path: str, checkpoint: str,
-                         lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                         lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+        partitions: int | None = None) -> StreamingQuery:
     """Publish every transfer above the threshold, unchanged and keyed as the
     input. The filter runs first, so only alerting offsets are remembered to
     drop redelivered copies."""
     alerts = distinct_stream_records(big_amount_alerts(transfers), lateness)
-    return write_log(alerts, path, checkpoint, trigger)
+    return write_log(alerts, path, checkpoint, trigger, partitions=partitions)
 
 
 def burst_alert_job(transfers: DataFrame, path: str, checkpoint: str,
-                    lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                    lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+        partitions: int | None = None) -> StreamingQuery:
     """Upsert burst alerts per key and 3-second window. Counts are emitted in
     update mode, so an alert appears as soon as a window reaches the minimum;
     a window's state is dropped once the watermark (``lateness`` behind the
@@ -117,7 +130,7 @@ def burst_alert_job(transfers: DataFrame, path: str, checkpoint: str,
     t = distinct_stream_records(transfers, lateness)
     windows = operations_per_window(t)
     alerts = too_many_operations(windows)
-    return write_batches(alerts, path, checkpoint, "update", trigger)
+    return write_batches(alerts, path, checkpoint, "update", trigger, partitions=partitions)
 
 
 def burst_alert_table(spark, path: str) -> DataFrame:
@@ -129,7 +142,8 @@ def burst_alert_table(spark, path: str) -> DataFrame:
 
 def enriched_transfer_job(transfers: DataFrame, users_table: str, path: str, checkpoint: str,
                           alerts_only: bool = False, lateness: str = DEFAULT_LATENESS,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None,
+        partitions: int | None = None) -> StreamingQuery:
     """Join each transfer to the current users table and publish the
     flattened records (or only away-from-home alerts). The users table is a
     snapshot table (``publish_snapshot``) re-read at every micro-batch, so a
@@ -142,12 +156,14 @@ def enriched_transfer_job(transfers: DataFrame, users_table: str, path: str, che
         joined = enrich_current(batch, users)
         return different_location(joined) if alerts_only else joined
 
-    return write_batches(t, path, checkpoint, "append", trigger, transform=per_batch)
+    return write_batches(t, path, checkpoint, "append", trigger, transform=per_batch,
+                         partitions=partitions)
 
 
 def location_alert_as_of_job(transfers: DataFrame, user_log: DataFrame, path: str,
                              checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None,
+        partitions: int | None = None) -> StreamingQuery:
     """Away-from-home alerts against the user version in force at each
     transfer's time. Transfers and the user changelog are both streams; the
     versions each key may still need are kept as keyed state (see
@@ -155,9 +171,10 @@ def location_alert_as_of_job(transfers: DataFrame, user_log: DataFrame, path: st
     from ledgerflow.streaming.versions import version_in_force_stream
     t = distinct_stream_records(transfers, lateness)
     secs = _seconds(lateness)
-    joined = version_in_force_stream(t, user_log, secs)
+    buckets = 4 * partitions if partitions else None
+    joined = version_in_force_stream(t, user_log, secs, buckets)
     alerts = different_location(transfer_with_user(joined))
-    return write_batches(alerts, path, checkpoint, "append", trigger)
+    return write_batches(alerts, path, checkpoint, "append", trigger, partitions=partitions)
 
 
 def _seconds(duration: str) -> int:
@@ -180,7 +197,8 @@ def balance_changes(transfers: DataFrame, lateness: str = DEFAULT_LATENESS) -> D
 
 def user_balance_job(transfers: DataFrame, path: str, checkpoint: str,
                      leaderboard: str | None = None, top_n: int = 10,
-                     lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                     lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+        partitions: int | None = None) -> StreamingQuery:
     """Maintain the balance table (``client, cents, amount``) as a batch log of
     absolute balances: every changed balance of a micro-batch is committed
     together, so no reader sees one leg of a transfer without the other, and
@@ -197,7 +215,7 @@ def user_balance_job(transfers: DataFrame, path: str, checkpoint: str,
             publish_snapshot(top_balances(balance_view(spark, path), top_n), leaderboard)
 
     w = _writer(changes, checkpoint, trigger, None).outputMode("update").foreachBatch(per_batch)
-    return _start(w, spark, trigger)
+    return _start(w, spark, trigger, partitions=partitions)
 
 
 def balance_view(spark, path: str) -> DataFrame:
@@ -206,7 +224,8 @@ def balance_view(spark, path: str) -> DataFrame:
 
 
 def balance_updates_job(transfers: DataFrame, path: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                        lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+        partitions: int | None = None) -> StreamingQuery:
     """Publish the running balance after every leg, per client in (ts, seq,
     leg) order, as a batch log of ``client, seq, leg, ts, cents, balance``.
 
@@ -236,7 +255,7 @@ def balance_updates_job(transfers: DataFrame, path: str, checkpoint: str,
         log.write_batch(out, batch_id)
 
     w = _writer(t, checkpoint, trigger, None).outputMode("append").foreachBatch(per_batch)
-    return _start(w, spark, trigger)
+    return _start(w, spark, trigger, partitions=partitions)
 
 
 def balance_update_log(spark, path: str) -> DataFrame:
@@ -256,13 +275,16 @@ def compact_balances(spark, path: str) -> str | None:
 # ----------------------------------------------------- dedup and user table
 
 def dedup_job(transfers: DataFrame, path: str, checkpoint: str,
-              lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+              lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+        partitions: int | None = None) -> StreamingQuery:
     """Write each record once; copies in later batches are dropped."""
-    return write_log(distinct_stream_records(transfers, lateness), path, checkpoint, trigger)
+    return write_log(distinct_stream_records(transfers, lateness), path, checkpoint, trigger,
+                     partitions=partitions)
 
 
 def user_table_job(user_log: DataFrame, path: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None,
+        partitions: int | None = None) -> StreamingQuery:
     """Maintain the users table from changelog increments: per key the row
     with the greatest seq wins, deletes kept as tombstones so that an older
     record arriving later cannot revive a deleted key. Each micro-batch emits
@@ -270,7 +292,7 @@ def user_table_job(user_log: DataFrame, path: str, checkpoint: str,
     latest = (user_log.groupBy("key")
               .agg(F.max_by(F.struct("seq", "ts", "city", "deleted"), "seq").alias("r"))
               .select("key", "r.seq", "r.ts", "r.city", "r.deleted"))
-    return write_batches(latest, path, checkpoint, "update", trigger)
+    return write_batches(latest, path, checkpoint, "update", trigger, partitions=partitions)
 
 
 def user_table(spark, path: str) -> DataFrame:
