@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import json
 import math
 import re
@@ -76,6 +77,8 @@ def _same(a, b):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_decode_topic_records(spark, data_dir, folder):
+    if not os.path.isdir(f"{data_dir}/{folder}"):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
     reg = _registry(data_dir)
     want = {}
     for r in _table(data_dir, "raw_records", folder):
