@@ -6,6 +6,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -56,3 +58,21 @@ def test_previous_and_next(rows, chunks):
              rows.withColumn("_e", F.lag("v").over(w)), "r")
     _compare(O.next_row(rows, "k", ["t"], "v", "r", chunks),
              rows.withColumn("_e", F.lead("v").over(w)), "r")
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),
+                          st.integers(-5, 5), st.one_of(st.none(), st.integers(-9, 9))),
+                min_size=1, max_size=60),
+       st.integers(1, 7))
+def test_scans_match_windows_on_random_rows(spark, rows, chunks):
+    data = [(k, i, v, c) for i, (k, v, c) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, t long, v long, c int")
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.withColumn("_s", F.sum("v").over(w.rowsBetween(UNB, 0))) \
+        .withColumn("_c", F.last("c", ignorenulls=True).over(w.rowsBetween(UNB, 0)))
+    got = O.running_sums(df, "k", ["t"], {"s": "v"}, chunks)
+    got = O.carry_last(got, "k", ["t"], "c", "cc", chunks)
+    bad = got.join(want, ["k", "t"]).where(~F.col("s").eqNullSafe(F.col("_s"))
+                                           | ~F.col("cc").eqNullSafe(F.col("_c")))
+    assert bad.count() == 0
