@@ -105,11 +105,11 @@ def pagerank(transfers: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                                "party", "left")
              .select("party", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     ranks = _cut(verts.repartition(parts, "party"))
-    n = ranks.count()
+    n, sinks = ranks.agg(F.count(F.lit(1)), F.count(F.when(~F.col("has_out"), 1))).first()
     if n == 0:
         return ranks.select("party", F.lit(None).cast("double").alias("rank"))
-    ranks = _cut(ranks.withColumn("rank", F.lit(1.0 / n)))
-    dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    dangling = sinks / n
     for _ in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling / n
         flow = (edges.join(ranks.select(F.col("party").alias("src"), "rank"), "src")
