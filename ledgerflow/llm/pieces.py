@@ -25,7 +25,7 @@ from ledgerflow.llm.buffers import slices
 from ledgerflow.llm.store import documents
 
 MARK = "▁"
-REMEMBERED = 400_000          # words whose pieces a worker keeps between batches
+REMEMBERED = 150_000          # words whose pieces a worker keeps between batches
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -61,11 +61,17 @@ class Pieces:
         self.text_start = np.cumsum(self.text_size) - self.text_size
         if any(re.search(f"[^{MARK}]{MARK}|.\\n|\\n.", piece) for piece in self.ids):
             raise ValueError("pieces that span words are not supported")
+        joints = {a or b for piece in self.ids for a, b in _JOINED.findall(piece)}
+        self.joint = re.compile(f"[{re.escape(''.join(sorted(joints)))}]" if joints else "(?!)")
         self.known: dict[str, int] = {}                        # number of each word seen
         self.flat: list[int] = []                              # their pieces, one after the other
         self.ends: list[int] = []
         self.fits: dict[tuple[str, str], bool] = {}
 
+    def units(self, marked: str) -> list[str]:
+        """Cut a text with marked blanks where no piece reaches across."""
+        return (_WORDS if self.joint.search(marked) else _FINER).findall(marked)
+
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first."""
         parts = list(text)
@@ -133,8 +139,12 @@ def load(model_file: str) -> Pieces:
     return Pieces(model_file)
 
 
-# A blank sign that is in the text itself, blanks with the word they lead, line ends.
+# Units that no piece reaches across: a sign that is in the text itself, blanks
+# with the word they lead, blanks alone, line ends. Few pieces join letters and
+# other characters, so texts without these are cut finer and have fewer distinct units.
 _WORDS = re.compile(f"\0|{MARK}*[^{MARK}\\n\0]+|{MARK}+|\\n")
+_FINER = re.compile(f"\0|{MARK}*[^\\W_]+|{MARK}*(?:[^\\w{MARK}\\n\0]|_)+|{MARK}+|\\n")
+_JOINED = re.compile(f"([^\\W_])(?:[^\\w{MARK}]|_)|(?:[^\\w{MARK}]|_)([^\\W_])")
 
 
 def encode(text: Column, model_file: str) -> Column:
@@ -152,7 +162,7 @@ def encode(text: Column, model_file: str) -> Column:
             for text in part["text"].to_pylist():
                 if text:
                     literal = [c for c in text if c in "▁\0"] if MARK in text or "\0" in text else []
-                    words = _WORDS.findall(MARK + text.replace(MARK, "\0").replace(" ", MARK))
+                    words = pieces.units(MARK + text.replace(MARK, "\0").replace(" ", MARK))
                     if literal:
                         signs = iter(literal)
                         words = [w if w != "\0" else f"\0{next(signs)}" for w in words]
