@@ -1,16 +1,16 @@
 """Near-duplicate documents by MinHash with odd sketches.
 
-Every document becomes a set of word shingles and the set a row of MinHash
-samples. The samples serve twice: grouped into bands they find candidates,
-and folded into a parity bitmap (each sample flips one bit) they let two
-documents be compared by the population count of an XOR, which tells high
-similarities apart well. What passes is confirmed on the full shingle sets.
+Every document becomes a set of word shingles. MinHash samples grouped into
+bands find candidates. Further samples, the least digest of each of SLOTS ranges
+of the hash space, are folded into a parity bitmap: each flips one bit. The
+population count of the XOR of two such odd sketches tells how many samples
+differ, most precisely where few do. What passes is confirmed on the full sets.
 
 Large groups of copies never become all pairs. Equal sets collapse into one
 class first. In every band bucket the member that shares most buckets with
 others stands for the rest, so a first round compares each class with one such
-centre. Only members of one bucket that are then still in different components
-are compared with each other.
+centre; rounds with centres drawn by hash follow. Only members of one bucket that
+are then still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ from ledgerflow.llm.store import documents, saved
 
 ROWS = 5                       # samples per band
 MISS = 1e-5                    # chance that a pair right at the threshold shares no band
-SKETCH_BITS = 512
+SKETCH_BITS = 1024
+SLOTS = 1024                   # samples folded into a sketch, at most
+DRAWN = 3                      # rounds with drawn centres
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -61,11 +63,30 @@ def band_count(similarity: float) -> int:
     return math.ceil(math.log(MISS) / math.log(1 - similarity ** ROWS))
 
 
-def sketch_limit(samples: int, similarity: float) -> int:
-    """Most differing sketch bits a pair at the threshold shows, six deviations out."""
-    apart = samples * (1 - similarity) + 6 * math.sqrt(samples * similarity * (1 - similarity))
-    bits = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * apart))
-    return math.ceil(bits + 6 * math.sqrt(bits * (1 - bits / SKETCH_BITS) / 2))
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity bitmap of the least digest in each range of the hash space, as eight-byte numbers."""
+    slot = shingles >> np.uint64(64 - SLOTS.bit_length() + 1)
+    least = shingles[np.flatnonzero(np.r_[True, slot[1:] != slot[:-1]])] if len(shingles) else shingles
+    flips = np.bincount((mix(least) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
+def sketches_close(similarity: float) -> Column:
+    """Whether two sketches can belong to sets of at least this similarity, five deviations out.
+
+    ``n, sketch`` and ``n_b, sketch_b`` are set sizes and sketches. At the
+    threshold the union fills some slots, and a share of these, as large as the
+    similarity, holds the same sample on both sides.
+    """
+    filled = lambda n: SLOTS * (1 - F.exp(-n / SLOTS))
+    union = (F.col("n") + F.col("n_b")) / (1 + similarity)
+    slots = filled(union)
+    apart = filled(F.col("n")) + filled(F.col("n_b")) - 2 * similarity * slots
+    spread = 4 * slots * similarity * (1 - similarity) * (1 - slots / union) + slots / 16 + 4
+    most = apart + 5 * F.sqrt(spread)
+    bits = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)]
+    seen = sum(bits[1:], bits[0])
+    return seen <= SKETCH_BITS / 2 * (1 - F.exp(-2 * most / SKETCH_BITS)) + 5 * F.sqrt(most * most / SKETCH_BITS)
 
 
 def signatures(docs: DataFrame, width: int, bands: int) -> DataFrame:
@@ -88,10 +109,7 @@ def signatures(docs: DataFrame, width: int, bands: int) -> DataFrame:
                 picks = mix(least.astype(np.uint64) + (order << np.uint64(32)))
                 keys = picks.reshape(len(sets), bands, ROWS).copy()
                 keys = mix(np.add.reduce(keys, axis=2, dtype=np.uint64))
-                row = np.repeat(np.arange(len(sets)), samples)
-                flips = np.bincount(row * SKETCH_BITS + (picks.ravel() % np.uint64(SKETCH_BITS)).astype(np.int64),
-                                    minlength=len(sets) * SKETCH_BITS) & 1
-                sketch = np.packbits(flips.astype(np.uint8)).view(np.int64)
+                sketch = np.concatenate([odd_sketch(s) for s in sets])
                 lists = lambda flat, n: pa.ListArray.from_arrays(
                     pa.array(np.arange(len(sets) + 1, dtype=np.int32) * n), pa.array(flat))
                 yield pa.RecordBatch.from_arrays([
@@ -105,11 +123,6 @@ def signatures(docs: DataFrame, width: int, bands: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
 
-def _sketches_close(a: str, b: str, limit: int) -> Column:
-    bits = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)]
-    return sum(bits[1:], bits[0]) <= limit
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs a, b whose full shingle sets reach the similarity."""
 
@@ -127,6 +140,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
         "a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _placed(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of each bucket with the component that the links put them in."""
+    joined = saved(components(links), "components")
+    return saved(entries.select("bucket", "id").join(joined, "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component")), "placed")
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs a, b whose sketches are close enough."""
+    other = sketches.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    return pairs.join(sketches.withColumnRenamed("id", "a"), "a").join(other, "b").where(
+        sketches_close(percent / 100)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -139,7 +166,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     columns are ignored.
     """
     bands = band_count(percent / 100)
-    limit = sketch_limit(bands * ROWS, percent / 100)
     signed = saved(signatures(docs, width, bands), "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "set_a", "set_b"]
@@ -155,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     involved = saved(central, "involved")
     texts = saved(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
                   .join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
-    sketches = saved(single.select("id", "sketch").join(involved, "id").dropDuplicates(["id"]), "sketches")
+    sketches = saved(single.select("id", F.col("n_shingles").alias("n"), "sketch").join(involved, "id").dropDuplicates(["id"]), "sketches")
 
     # First round: each class against the most central member of its buckets.
     centres = saved(entries.join(involved, "id").groupBy("bucket").agg(
@@ -164,16 +190,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.col("id").alias("a"), (-F.col("centre.minus")).alias("b")).where("a <> b")
     links = saved(_confirmed(saved(first, "pairs"), texts, width, percent), "links")
 
-    # Second round: members of a bucket that are still in different components.
-    joined = saved(components(links), "components")
-    placed = saved(entries.select("bucket", "id").join(joined, "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component")).join(sketches, "id"), "placed")
+    # Drawn centres: each class still apart from a bucket's centre is compared with it.
+    for turn in range(DRAWN):
+        placed = _placed(entries, links)
+        drawn = saved(placed.groupBy("bucket").agg(F.min(F.struct(
+            F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "component")).alias("c")), "drawn")
+        pairs = placed.join(drawn, "bucket").where(F.col("component") != F.col("c.component")).select(
+            F.col("id").alias("a"), F.col("c.id").alias("b")).distinct()
+        links = links.unionAll(saved(_confirmed(saved(_alike(pairs, sketches, percent), "pairs"),
+                                                texts, width, percent), "links"))
+
+    # The rest: all members of a bucket that are still in different components.
+    placed = _placed(entries, links)
     mixed = saved(placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                   .where("lo < hi").select("bucket"), "mixed")
-    open_ = saved(placed.join(mixed, "bucket", "left_semi"), "open")
-    other = open_.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "sketch")))
-    rest = open_.join(other, "bucket").where(F.col("component") < F.col("component_b")).where(
-        _sketches_close("sketch", "sketch_b", limit)).select(
+    open_ = saved(placed.join(mixed, "bucket", "left_semi").join(sketches, "id"), "open")
+    other = open_.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "sketch")))
+    rest = open_.join(other, "bucket").where(
+        (F.col("component") < F.col("component_b")) & sketches_close(percent / 100)).select(
         F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
     more = _confirmed(saved(rest, "pairs"), texts, width, percent)
     joined = saved(components(links.unionAll(more)), "components")
