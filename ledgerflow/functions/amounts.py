@@ -29,8 +29,12 @@ def above(c, threshold: float = BIG_AMOUNT_THRESHOLD) -> Column:
 
 
 def to_cents(c) -> Column:
-    """Round an amount to whole cents, halves away from zero, as BIGINT."""
-    return F.round(col_of(c) * F.lit(100.0), 0).cast("long")
+    """Round an amount to whole cents, halves away from zero, as BIGINT.
+
+    The decimal text of the amount is rounded, not its binary value: 1.005 is
+    101 cents.
+    """
+    return (F.round(col_of(c).cast("decimal(38,18)"), 2) * 100).cast("long")
 
 
 def cents_to_amount(c) -> Column:

@@ -44,7 +44,7 @@ def _small_star(e: DataFrame) -> DataFrame:
             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
 
 
-def connected_components(transfers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(transfers: DataFrame) -> DataFrame:
     """Label each party with the smallest name in its connected component of
     the undirected transfer graph, and the component size.
 
@@ -59,7 +59,7 @@ def connected_components(transfers: DataFrame, max_rounds: int = 100) -> DataFra
          .select(F.greatest("debtor", "credit").alias("u"), F.least("debtor", "credit").alias("v"))
          .distinct())
     e = _cut(e)
-    for _ in range(max_rounds):
+    while True:
         nxt = _cut(_small_star(_large_star(e)))
         diff = (nxt.withColumn("_new", F.lit(True))
                 .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
@@ -80,7 +80,7 @@ def connected_components(transfers: DataFrame, max_rounds: int = 100) -> DataFra
 # ------------------------------------------------------------------ PageRank
 
 def pagerank(transfers: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iter: int = 500, num_partitions: int | None = None) -> DataFrame:
+             num_partitions: int | None = None) -> DataFrame:
     """Weighted PageRank: edge weight is the number of records from payer to
     receiver (self-transfers left out); the rank of vertices without outgoing
     edges is spread evenly over all vertices.
@@ -110,7 +110,7 @@ def pagerank(transfers: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         return ranks.select("party", F.lit(None).cast("double").alias("rank"))
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling = sinks / n
-    for _ in range(max_iter):
+    while True:
         base = (1.0 - damping) / n + damping * dangling / n
         flow = (edges.join(ranks.select(F.col("party").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("party"))

@@ -23,11 +23,11 @@ def distinct_records(transfers: DataFrame, columns: list[str] | None = None) ->
     return transfers.select("seq", *[c for c in columns if c != "seq"]).distinct()
 
 
-def distinct_stream_records(transfers: DataFrame, lateness: str = "3 days") -> DataFrame:
+def distinct_stream_records(transfers: DataFrame) -> DataFrame:
     """Streaming form of ``distinct_records``: a copy arriving in a later
-    micro-batch is dropped, and offsets are forgotten once the event-time
-    watermark (``lateness`` behind the latest ``ts``) passes them."""
-    return transfers.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"])
+    micro-batch is dropped. Offsets are never forgotten, so a record counts
+    however late it comes; the state holds one offset per record."""
+    return transfers.dropDuplicates(["seq"])
 
 
 def redelivered_records(transfers: DataFrame) -> DataFrame:

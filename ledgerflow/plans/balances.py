@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.amounts import cents_to_amount
+from ledgerflow.functions.amounts import cents_to_amount, is_finite, to_cents
 from ledgerflow.operators import balances as B
 from ledgerflow.operators.changelog import current_users
 from ledgerflow.operators.records import transfer_legs as split_legs
@@ -123,7 +123,9 @@ def published_balance_reconciliation(spark: SparkSession, base: str) -> DataFram
     comp = B.balance_cents(legs(spark, base)).select("client", F.col("cents").alias("_cc"),
                                                       cents_to_amount("cents").alias("computed"))
     j = pub.join(comp, "client", "full_outer")
-    same = F.round(F.col("published") * 100.0, 0).cast("long") == F.col("_cc")
+    # A published balance that is no amount of cents (NaN, say) differs from any computed one.
+    sane = is_finite("published") & (F.abs("published") < 1e16)
+    same = F.when(sane, to_cents(F.when(sane, F.col("published")))) == F.col("_cc")
     status = (F.when(F.col("published").isNull(), "only_computed")
               .when(F.col("computed").isNull(), "only_published")
               .when(same, "match").otherwise("differ"))

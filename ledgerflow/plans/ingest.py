@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,42 +19,48 @@ def load_files(lines: DataFrame, parse, out: str) -> DataFrame:
     """Validate raw lines, quarantine rejects, and add accepted rows to the
     table at ``out/accepted`` in file order; return the whole table.
 
-    Loading is by file: a manifest (one row per loaded file) says which files
-    are in, so a rerun skips them without comparing against the loaded rows.
-    The rows of one load go to a folder named after its set of files and are
-    written with overwrite, then the manifest is republished; a load that
-    failed in between is simply redone into the same folder.
+    Loading is by file: a manifest says up to which line each file is in, and
+    in which load. A rerun skips what is in and takes only the new lines of a
+    file that grew. A load's rows go to a folder named by its files and line
+    numbers; only folders that the manifest names are read, so rows of a load
+    that failed before its manifest was published never count.
     """
     from ledgerflow.streaming.sinks import has_snapshot, publish_snapshot, read_snapshot
     spark = lines.sparkSession
     manifest_dir = f"{out}/manifest"
     loaded = read_snapshot(spark, manifest_dir) if has_snapshot(spark, manifest_dir) else None
-    new = lines if loaded is None else lines.join(loaded.select("path"), "path", "left_anti")
-    files = new.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
-    # One row per file: the file list of a load is metadata, not data.
-    names = sorted(r["path"] for r in files.select("path").collect())
-    if names:
-        load_id = hashlib.sha1("\n".join(names).encode("utf-8")).hexdigest()[:16]
+    new = lines
+    if loaded is not None:
+        done = loaded.groupBy("path").agg(F.max("last_line").alias("_done"))
+        new = lines.join(done, "path", "left").where(
+            F.col("_done").isNull() | (F.col("line_no") > F.col("_done"))).drop("_done")
+    files = new.groupBy("path").agg(F.max("line_no").alias("last_line"))
+    count, mark = files.agg(F.count(F.lit(1)), F.expr("hex(bit_xor(xxhash64(path, last_line)))")).first()
+    if count:
+        load = f"{count}-{mark}"
         ok, bad = parse(new)
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/load={load_id}")
-        ok.repartitionByRange("path", "line_no").write.mode("overwrite").parquet(
-            f"{out}/accepted/load={load_id}")
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine/load={load}")
+        ok.repartitionByRange("path", "line_no").write.mode("overwrite").parquet(f"{out}/accepted/load={load}")
+        files = files.withColumn("load", F.lit(load))
         publish_snapshot(files if loaded is None else loaded.unionByName(files), manifest_dir)
-    return spark.read.parquet(f"{out}/accepted")
+        loaded = read_snapshot(spark, manifest_dir)
+    if loaded is None:
+        return parse(lines)[0]
+    # One name per load, not per file.
+    loads = [r["load"] for r in loaded.select("load").distinct().collect()]
+    return spark.read.parquet(*(f"{out}/accepted/load={load}" for load in loads))
 
 
 def load_user_files(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "load_user_files")
     lines = table(spark, base, "user_lines")
-    load_files(lines, TL.parse_user_lines, out)
-    res = load_files(lines, TL.parse_user_lines, out)  # a rerun adds nothing
+    res = load_files(lines, TL.parse_user_lines, out)
     return res.select("line_id", "key", "name", "city", "deleted")
 
 
 def load_transfer_files(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "load_transfer_files")
     lines = table(spark, base, "transfer_lines")
-    load_files(lines, TL.parse_transfer_lines, out)
     res = load_files(lines, TL.parse_transfer_lines, out)
     return res.select("line_id", "key", "ts", "amount", "debtor", "credit", "date", "location")
 

@@ -22,17 +22,17 @@ TRANSFER_FIELDS = 4
 
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent. Words such as NaN or Infinity are not.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Blanks trimmed around an amount before it is read.
-_BLANKS = r"^[ \t]+|[ \t]+$"
+_BLANKS = r"^[ \t]+|[ \t]+\z"
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``body`` (line without its carriage return), ``fields`` and ``nf``."""
-    body = F.regexp_replace(F.col("line"), r"\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     # Trailing empty fields are dropped by stripping trailing separators.
-    fields = F.split(F.regexp_replace(body, r";+$", ""), ";", -1)
-    nf = F.when(F.regexp_replace(body, r";+$", "") == "", 0).otherwise(F.size(fields))
+    fields = F.split(F.regexp_replace(body, r";+\z", ""), ";", -1)
+    nf = F.when(F.regexp_replace(body, r";+\z", "") == "", 0).otherwise(F.size(fields))
     return lines.withColumn("body", body).withColumn("fields", fields).withColumn("nf", nf)
 
 

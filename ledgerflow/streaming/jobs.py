@@ -29,6 +29,8 @@ from ledgerflow.streaming.sinks import BatchLog, publish_snapshot, read_snapshot
 
 AVAILABLE_NOW = {"availableNow": True}
 DEFAULT_LATENESS = "3 days"
+# Windows stay open a little longer, so that a record exactly DEFAULT_LATENESS behind still counts.
+WINDOW_LATENESS = "3 days 1 second"
 
 BALANCE_SCHEMA = T.StructType([T.StructField("client", T.StringType()),
                                T.StructField("cents", T.LongType()),
@@ -110,24 +112,23 @@ def debug_print(df: DataFrame, lines, trigger: dict | None = None) -> StreamingQ
 
 # ----------------------------------------------------------------- alerts
 
-def big_amount_alert_job(transfers: DataFrame, path: str, checkpoint: str,
-                         lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+def big_amount_alert_job(transfers: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
         partitions: int | None = None) -> StreamingQuery:
     """Publish every transfer above the threshold, unchanged and keyed as the
     input. The filter runs first, so only alerting offsets are remembered to
     drop redelivered copies."""
-    alerts = distinct_stream_records(big_amount_alerts(transfers), lateness)
+    alerts = distinct_stream_records(big_amount_alerts(transfers))
     return write_log(alerts, path, checkpoint, trigger, partitions=partitions)
 
 
 def burst_alert_job(transfers: DataFrame, path: str, checkpoint: str,
-                    lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+                    lateness: str = WINDOW_LATENESS, trigger: dict | None = None,
         partitions: int | None = None) -> StreamingQuery:
     """Upsert burst alerts per key and 3-second window. Counts are emitted in
     update mode, so an alert appears as soon as a window reaches the minimum;
     a window's state is dropped once the watermark (``lateness`` behind the
     greatest ts) passes its end."""
-    t = distinct_stream_records(transfers, lateness)
+    t = distinct_stream_records(transfers).withWatermark("ts", lateness)
     windows = operations_per_window(t)
     alerts = too_many_operations(windows)
     return write_batches(alerts, path, checkpoint, "update", trigger, partitions=partitions)
@@ -141,7 +142,7 @@ def burst_alert_table(spark, path: str) -> DataFrame:
 
 
 def enriched_transfer_job(transfers: DataFrame, users_table: str, path: str, checkpoint: str,
-                          alerts_only: bool = False, lateness: str = DEFAULT_LATENESS,
+                          alerts_only: bool = False,
                           trigger: dict | None = None,
         partitions: int | None = None) -> StreamingQuery:
     """Join each transfer to the current users table and publish the
@@ -149,7 +150,7 @@ def enriched_transfer_job(transfers: DataFrame, users_table: str, path: str, che
     snapshot table (``publish_snapshot``) re-read at every micro-batch, so a
     new version is picked up without a restart."""
     spark = transfers.sparkSession
-    t = distinct_stream_records(transfers, lateness)
+    t = distinct_stream_records(transfers)
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         users = read_snapshot(spark, users_table)
@@ -169,7 +170,7 @@ def location_alert_as_of_job(transfers: DataFrame, user_log: DataFrame, path: st
     versions each key may still need are kept as keyed state (see
     ``streaming.versions``), so no micro-batch re-reads the user log."""
     from ledgerflow.streaming.versions import version_in_force_stream
-    t = distinct_stream_records(transfers, lateness)
+    t = distinct_stream_records(transfers)
     secs = _seconds(lateness)
     buckets = 4 * partitions if partitions else None
     joined = version_in_force_stream(t, user_log, secs, buckets)
@@ -186,18 +187,17 @@ def _seconds(duration: str) -> int:
 
 # ---------------------------------------------------------------- balances
 
-def balance_changes(transfers: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def balance_changes(transfers: DataFrame) -> DataFrame:
     """Streaming balance per client, in whole cents, from both legs of each
     counted transfer; in update mode each micro-batch emits the absolute
     balances it changed."""
-    t = distinct_stream_records(transfers.where(is_finite("amount")), lateness)
+    t = distinct_stream_records(transfers.where(is_finite("amount")))
     legs = transfer_legs(t).select("client", to_cents("amount").alias("cents"))
     return legs.groupBy("client").agg(F.sum("cents").alias("cents"))
 
 
 def user_balance_job(transfers: DataFrame, path: str, checkpoint: str,
-                     leaderboard: str | None = None, top_n: int = 10,
-                     lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+                     leaderboard: str | None = None, top_n: int = 10, trigger: dict | None = None,
         partitions: int | None = None) -> StreamingQuery:
     """Maintain the balance table (``client, cents, amount``) as a batch log of
     absolute balances: every changed balance of a micro-batch is committed
@@ -205,7 +205,7 @@ def user_balance_job(transfers: DataFrame, path: str, checkpoint: str,
     a replayed batch overwrites its own output. With ``leaderboard``, the top
     ``top_n`` balances are republished after each micro-batch."""
     spark = transfers.sparkSession
-    changes = balance_changes(transfers, lateness)
+    changes = balance_changes(transfers)
     log = BatchLog(path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -223,8 +223,7 @@ def balance_view(spark, path: str) -> DataFrame:
     return BatchLog(path).latest(spark, ["client"], schema=BALANCE_SCHEMA).select("client", "amount")
 
 
-def balance_updates_job(transfers: DataFrame, path: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+def balance_updates_job(transfers: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
         partitions: int | None = None) -> StreamingQuery:
     """Publish the running balance after every leg, per client in (ts, seq,
     leg) order, as a batch log of ``client, seq, leg, ts, cents, balance``.
@@ -239,7 +238,7 @@ def balance_updates_job(transfers: DataFrame, path: str, checkpoint: str,
     from ledgerflow.operators.balances import cent_legs
     from ledgerflow.operators.ordered import running_sum
     spark = transfers.sparkSession
-    t = distinct_stream_records(transfers.where(is_finite("amount")), lateness)
+    t = distinct_stream_records(transfers.where(is_finite("amount")))
     log = BatchLog(path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -274,11 +273,10 @@ def compact_balances(spark, path: str) -> str | None:
 
 # ----------------------------------------------------- dedup and user table
 
-def dedup_job(transfers: DataFrame, path: str, checkpoint: str,
-              lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+def dedup_job(transfers: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
         partitions: int | None = None) -> StreamingQuery:
     """Write each record once; copies in later batches are dropped."""
-    return write_log(distinct_stream_records(transfers, lateness), path, checkpoint, trigger,
+    return write_log(distinct_stream_records(transfers), path, checkpoint, trigger,
                      partitions=partitions)
 
 

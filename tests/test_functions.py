@@ -22,9 +22,9 @@ def test_threshold_and_finiteness(spark):
 def test_cents_round_half_away_from_zero(spark):
     df = spark.createDataFrame([(0.125,), (-0.125,), (1.005,), (1e-9,), (12.0,)], "a double")
     cents = [r[0] for r in df.select(to_cents("a")).collect()]
-    # 1.005 * 100 is 100.49999999999999 in binary, so it rounds down.
-    assert cents == [13, -13, 100, 0, 1200]
-    assert [r[0] for r in df.select(cents_to_amount(to_cents("a"))).collect()] == [0.13, -0.13, 1.0, 0.0, 12.0]
+    # The decimal text counts, though the binary value of 1.005 lies just below it.
+    assert cents == [13, -13, 101, 0, 1200]
+    assert [r[0] for r in df.select(cents_to_amount(to_cents("a"))).collect()] == [0.13, -0.13, 1.01, 0.0, 12.0]
 
 
 def test_amount_bands(spark):
