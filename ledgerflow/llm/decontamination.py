@@ -64,7 +64,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> DataFr
     shift = F.col("place") - F.col("at")
     begin = F.greatest(F.lit(0), F.col("at") - MARGIN, -shift)
     end = F.least(F.size("item_words"), F.col("at") + SPAN + MARGIN, F.size("words") - shift)
-    compared = found.select("doc_id", "item_id", shift.cast("long").alias("first_word"), F.zip_with(
+    # Another text with the same id may be too short to hold the hit.
+    compared = found.where(end - begin >= SPAN).select("doc_id", "item_id", shift.cast("long").alias("first_word"), F.zip_with(
         F.slice("item_words", begin + 1, end - begin), F.slice("words", begin + shift + 1, end - begin),
         lambda a, b: a == b).alias("same"))
     counted = compared.select("doc_id", "item_id", "first_word",

@@ -214,7 +214,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     members = signed.join(classes.withColumnRenamed("id", "class_id"), same, "left")
     return members.join(joined.withColumnRenamed("id", "class_id"), "class_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id")).withColumn(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class_id", "doc_id"))
+        .alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
