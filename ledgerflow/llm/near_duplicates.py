@@ -10,7 +10,8 @@ Large groups of copies never become all pairs. Equal sets collapse into one
 class first. In every band bucket the member that shares most buckets with
 others stands for the rest, so a first round compares each class with one such
 centre; rounds with centres drawn by hash follow. Only members of one bucket that
-are then still in different components are compared with each other.
+are then still in different components are compared with each other, which
+spares all pairs within its largest component.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ MISS = 1e-5                    # chance that a pair right at the threshold share
 SKETCH_BITS = 1024
 SLOTS = 1024                   # samples folded into a sketch, at most
 DRAWN = 3                      # rounds with drawn centres
+OUTSIDERS = 256                # members of a bucket that look for partners in one part
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -84,8 +86,9 @@ def sketches_close(similarity: float) -> Column:
     apart = filled(F.col("n")) + filled(F.col("n_b")) - 2 * similarity * slots
     spread = 4 * slots * similarity * (1 - similarity) * (1 - slots / union) + slots / 16 + 4
     most = apart + 5 * F.sqrt(spread)
-    bits = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)]
-    seen = sum(bits[1:], bits[0])
+    # As higher-order functions: written out, the generated method is too long for the JVM to compile.
+    bits = F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    seen = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     return seen <= SKETCH_BITS / 2 * (1 - F.exp(-2 * most / SKETCH_BITS)) + 5 * F.sqrt(most * most / SKETCH_BITS)
 
 
@@ -154,6 +157,25 @@ def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
         sketches_close(percent / 100)).select("a", "b")
 
 
+def _across(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of one bucket, in different components and with close sketches.
+
+    Only members outside the bucket's main component look for partners. Those
+    of a large bucket are dealt over parts, and each part meets all members.
+    The number of partitions is fixed, as few bytes make many comparisons here.
+    """
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outside = members.where("component <> main").withColumn("part", F.expr("cast(pmod(xxhash64(id), parts) as int)"))
+    other = members.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                           *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "sketch")))
+    key = ["bucket", "part"]
+    return outside.repartition(tasks, *key).join(other.repartition(tasks, *key), key).where(
+        ((F.col("component_b") == F.col("main")) | (F.col("component") < F.col("component_b")))
+        & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+        & sketches_close(percent / 100)).select(
+        F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -181,7 +203,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     involved = saved(central, "involved")
     texts = saved(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
                   .join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
-    sketches = saved(single.select("id", F.col("n_shingles").alias("n"), "sketch").join(involved, "id").dropDuplicates(["id"]), "sketches")
+    sketches = saved(single.select("id", F.col("n_shingles").alias("n"), "sketch")
+                     .join(involved, "id", "left_semi").dropDuplicates(["id"]), "sketches")
 
     # First round: each class against the most central member of its buckets.
     centres = saved(entries.join(involved, "id").groupBy("bucket").agg(
@@ -200,15 +223,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         links = links.unionAll(saved(_confirmed(saved(_alike(pairs, sketches, percent), "pairs"),
                                                 texts, width, percent), "links"))
 
-    # The rest: all members of a bucket that are still in different components.
+    # The rest: members of a bucket outside its largest component against all others of it.
     placed = _placed(entries, links)
-    mixed = saved(placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                  .where("lo < hi").select("bucket"), "mixed")
-    open_ = saved(placed.join(mixed, "bucket", "left_semi").join(sketches, "id"), "open")
-    other = open_.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "sketch")))
-    rest = open_.join(other, "bucket").where(
-        (F.col("component") < F.col("component_b")) & sketches_close(percent / 100)).select(
-        F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+    mixed = saved(placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+                  .groupBy("bucket").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"))
+                  .where("size > main.size").select("bucket", F.col("main.component").alias("main"), F.ceil(
+                      (F.col("size") - F.col("main.size")) / OUTSIDERS).cast("int").alias("parts")), "mixed")
+    rest = _across(saved(placed.join(mixed, "bucket").join(sketches, "id"), "open"), percent)
     more = _confirmed(saved(rest, "pairs"), texts, width, percent)
     joined = saved(components(links.unionAll(more)), "components")
 
