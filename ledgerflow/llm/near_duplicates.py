@@ -139,7 +139,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+    # Pairs take few bytes but much work, so their number of partitions is fixed too.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "a", "b").join(side("a"), "a").join(side("b"), "b").select(
         "a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
