@@ -3,21 +3,24 @@
 A seed is a fixed mask over neighbouring words: some positions count, others
 may hold anything. Digests of the words under the masks, taken at every
 position of benchmark items and texts alike, are joined. A passage in which
-words were replaced still agrees under some mask somewhere. Around every hit
-item and text are then compared word by word, and enough agreement makes it an
-overlap. Everything is built from Spark's own functions.
+up to a quarter of the words were replaced still agrees under some mask
+somewhere. From every hit on item and text are then compared word by word, and
+enough agreement makes it an overlap. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.store import documents, saved
 
-SEEDS = ("110100110101", "101101001011")        # 1: the word must agree
-SPAN = len(SEEDS[0])
-MARGIN = 8                                      # words compared on either side of a seed
+# 1: the word must agree. Together the masks hit every stretch of 12 or more words of which three quarters agree.
+SEEDS = ("101111", "11001011", "1100000111", "1010010011", "11100100001")
+RUN = 12                                        # fewest words compared
+STRETCH = 20                                    # words of a longer item that are enough if most of them agree
 BLOCK = 500_000                                 # benchmark seeds broadcast at a time, about 30 MB
 
 
@@ -26,53 +29,76 @@ def normal_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def placed_seeds(rows: DataFrame, key: str) -> DataFrame:
-    """``key, place, code``: the digest under every mask at every word of ``words``."""
+def placed_seeds(rows: DataFrame, key: str, masks: Iterable[str]) -> DataFrame:
+    """``key, place, code``: the digest under every mask at every word of ``words`` where the mask fits."""
     codes = rows.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("codes"))
+    places = codes.select(key, "codes", F.posexplode("codes").alias("place", "first"))
+    under = [F.when(F.col("place") + len(mask) <= F.size("codes"), F.xxhash64(
+        F.lit(int(mask, 2)), *(F.get("codes", F.col("place") + j) for j, bit in enumerate(mask) if bit == "1")))
+        for mask in masks]
+    return places.select(key, "place", F.explode(F.array(*under)).alias("code")).where("code is not null")
+
+
+def best_stretch(same: Column, percent: int) -> Column:
+    """``agreeing, compared`` of the stretch with most agreeing words among those that are enough, or null.
+
+    Twice ``STRETCH`` words or more need no look: one of their halves agrees as well as the whole.
+    """
+    def longer(state: Column, agrees: Column) -> Column:
+        agreeing, compared = state["agreeing"] + agrees.cast("int"), state["compared"] + 1
+        enough = (compared >= STRETCH) & (agreeing * 100 >= compared * percent)
+        here = F.struct(agreeing.alias("agreeing"), compared.alias("compared"))
+        return F.struct(agreeing.alias("agreeing"), compared.alias("compared"),
+                        F.when(enough, F.greatest(here, F.coalesce(state["best"], here))).otherwise(state["best"]).alias("best"))
 
-    last = F.size("codes") - SPAN
-    places = codes.select(key, "codes", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place"))
-    under = [F.xxhash64(F.lit(k), *(F.col("codes")[F.col("place") + j] for j, bit in enumerate(mask) if bit == "1"))
-             for k, mask in enumerate(SEEDS)]
-    return places.select(key, "place", F.explode(F.array(*under)).alias("code"))
+    start = F.expr("named_struct('agreeing', 0, 'compared', 0, 'best', cast(null as struct<agreeing: int, compared: int>))")
+    return F.array_max(F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(same) - RUN + 1)), lambda first: F.aggregate(
+        F.slice(same, first, 2 * STRETCH - 1), start, longer, lambda state: state["best"])))
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id, item_id, first_word, agreeing, compared`` for every benchmark overlap.
 
     ``first_word`` is where the item's first word falls in the text (below 0 if
-    the text starts later in the item). An overlap agrees in at least
-    ``percent`` of the words compared around a hit; the best-agreeing hit of
-    each alignment is returned. Null and empty texts, and items or texts of
-    fewer words than a seed spans, overlap with nothing. Repeated rows give one
-    result. Extra columns are ignored.
+    the text starts later in the item). Item and text overlap if, of the words
+    that then lie side by side (12 at least), ``percent`` agree, or as many in
+    a stretch of 20 words or more. ``agreeing`` and
+    ``compared`` count all these words or else the best such stretch. With a
+    ``percent`` below 75 some overlaps have no seed. Items of fewer than 12
+    words overlap with nothing.
+    Null and empty texts overlap with nothing. Repeated rows give one result.
+    Extra columns are ignored.
     """
     items = benchmark.select("item_id", normal_words(F.col("text").cast("string")).alias("words"))
-    table = saved(placed_seeds(items, "item_id").withColumnRenamed("place", "at"), "seeds")
+    seeds = placed_seeds(items, "item_id", SEEDS)
+    table = saved(seeds.withColumnRenamed("place", "at"), "seeds")
     texts = docs.select("doc_id", normal_words(F.col("text").cast("string")).alias("words"))
-    placed = placed_seeds(texts, "doc_id")
+    placed = placed_seeds(texts, "doc_id", SEEDS)
 
     # The benchmark goes to all executors in blocks of bounded size, so no seed of a text is shuffled.
     blocks = max(1, -(-table.count() // BLOCK))
     found = None
     for block in range(blocks):
         part = table.where(F.pmod(F.hash("item_id", "at"), F.lit(blocks)) == block)
-        hits = placed.join(F.broadcast(part), "code").select("doc_id", "item_id", "place", "at").distinct()
+        hits = placed.join(F.broadcast(part), "code").select(
+            "doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).distinct()
         found = hits if found is None else found.unionAll(hits)
-    found = saved(found, "hits").join(texts, "doc_id").join(
+    found = saved(found.distinct() if blocks > 1 else found, "hits").join(texts, "doc_id").join(
         items.withColumnRenamed("words", "item_words"), "item_id")
-    shift = F.col("place") - F.col("at")
-    begin = F.greatest(F.lit(0), F.col("at") - MARGIN, -shift)
-    end = F.least(F.size("item_words"), F.col("at") + SPAN + MARGIN, F.size("words") - shift)
+    begin = F.greatest(F.lit(0), -F.col("shift"))
     # Another text with the same id may be too short to hold the hit.
-    compared = found.where(end - begin >= SPAN).select("doc_id", "item_id", shift.cast("long").alias("first_word"), F.zip_with(
-        F.slice("item_words", begin + 1, end - begin), F.slice("words", begin + shift + 1, end - begin),
-        lambda a, b: a == b).alias("same"))
-    counted = compared.select("doc_id", "item_id", "first_word",
-                              F.size(F.filter("same", lambda x: x)).alias("agreeing"), F.size("same").alias("compared"))
-    best = counted.where(F.col("agreeing") * 100 >= F.col("compared") * percent).groupBy(
-        "doc_id", "item_id", "first_word").agg(F.max(F.struct("agreeing", "compared")).alias("best"))
-    return best.select("doc_id", "item_id", "first_word", "best.*")
+    length = F.greatest(F.lit(0), F.least(F.size("item_words"), F.size("words") - F.col("shift")) - begin)
+    compared = found.where(length >= RUN).select(
+        "doc_id", "item_id", F.col("shift").cast("long").alias("first_word"),
+        F.zip_with(
+            F.slice("item_words", begin + 1, length), F.slice("words", begin + F.col("shift") + 1, length),
+            lambda a, b: a == b).alias("same"))
+    counted = compared.withColumn("agreeing", F.size(F.filter("same", lambda x: x))).withColumn("compared", F.size("same"))
+    enough = F.col("agreeing") * 100 >= F.col("compared") * percent
+    best = counted.select("doc_id", "item_id", "first_word", F.when(enough, F.struct("agreeing", "compared")).when(
+        F.col("agreeing") >= RUN, best_stretch(F.col("same"), percent)).alias("best"))
+    return best.where("best is not null").groupBy("doc_id", "item_id", "first_word").agg(
+        F.max("best").alias("best")).select("doc_id", "item_id", "first_word", "best.*")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -120,3 +120,18 @@ def test_benchmark_overlaps_bear_replaced_words(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 5]
     assert without_benchmark(docs, benchmark.limit(0)).count() == len(rows)
+
+
+@pytest.mark.parametrize("length, replaced", [(12, 3), (15, 3), (16, 4), (18, 4), (20, 4), (20, 5), (35, 8)])
+def test_no_placing_of_replaced_words_hides_an_item(spark, length, replaced):
+    rng = random.Random(length)
+    items = [_text(rng, length) for _ in range(300)]
+    rows = []
+    for i, item in enumerate(items):
+        words = item.split(" ")
+        for at in range(3, length, 4) if i == 0 else rng.sample(range(length), replaced):
+            words[at] = "new"
+        rows.append((i, f"{_text(rng, 9)} {' '.join(words)} {_text(rng, 9)}", "", ""))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {tuple(r)[:3] for r in overlaps(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert found == {(i, i, 9) for i in range(len(items))}
