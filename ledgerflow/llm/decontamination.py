@@ -5,7 +5,8 @@ may hold anything. Digests of the words under the masks, taken at every
 position of benchmark items and texts alike, are joined. A passage in which
 up to a quarter of the words were replaced still agrees under some mask
 somewhere. From every hit on item and text are then compared word by word, and
-enough agreement makes it an overlap. Everything is built from Spark's own functions.
+enough agreement makes it an overlap. Items too short for that are looked up as
+a whole. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,14 +20,19 @@ from ledgerflow.llm.store import documents, saved
 
 # 1: the word must agree. Together the masks hit every stretch of 12 or more words of which three quarters agree.
 SEEDS = ("101111", "11001011", "1100000111", "1010010011", "11100100001")
-RUN = 12                                        # fewest words compared
+RUN = 12                                        # agreeing words in a row that are enough by themselves
 STRETCH = 20                                    # words of a longer item that are enough if most of them agree
 BLOCK = 500_000                                 # benchmark seeds broadcast at a time, about 30 MB
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: written without blanks, so each counts as a word.
+UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
+            r"\uF900-\uFAFF\x{20000}-\x{3FFFF}]")
+
 
 def normal_words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters and digits; single letters in scripts without blanks."""
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $0 ")
+    return F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def placed_seeds(rows: DataFrame, key: str, masks: Iterable[str]) -> DataFrame:
@@ -46,7 +52,8 @@ def best_stretch(same: Column, percent: int) -> Column:
     """
     def longer(state: Column, agrees: Column) -> Column:
         agreeing, compared = state["agreeing"] + agrees.cast("int"), state["compared"] + 1
-        enough = (compared >= STRETCH) & (agreeing * 100 >= compared * percent)
+        enough = ((compared >= STRETCH) & (agreeing * 100 >= compared * percent)) | (
+            (compared >= RUN) & (agreeing == compared))
         here = F.struct(agreeing.alias("agreeing"), compared.alias("compared"))
         return F.struct(agreeing.alias("agreeing"), compared.alias("compared"),
                         F.when(enough, F.greatest(here, F.coalesce(state["best"], here))).otherwise(state["best"]).alias("best"))
@@ -62,18 +69,22 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> DataFr
     ``first_word`` is where the item's first word falls in the text (below 0 if
     the text starts later in the item). Item and text overlap if, of the words
     that then lie side by side (12 at least), ``percent`` agree, or as many in
-    a stretch of 20 words or more. ``agreeing`` and
+    a stretch of 20 words or more, or 12 words in a row. ``agreeing`` and
     ``compared`` count all these words or else the best such stretch. With a
     ``percent`` below 75 some overlaps have no seed. Items of fewer than 12
-    words overlap with nothing.
+    words overlap where the text has them word for word, even single words.
     Null and empty texts overlap with nothing. Repeated rows give one result.
     Extra columns are ignored.
     """
     items = benchmark.select("item_id", normal_words(F.col("text").cast("string")).alias("words"))
-    seeds = placed_seeds(items, "item_id", SEEDS)
+    short = items.where(F.size("words").between(1, RUN - 1)).select(F.size("words").alias("n")).distinct().collect()
+    whole = {r.n: "1" * r.n for r in short}
+    seeds = placed_seeds(items.where(F.size("words") >= RUN), "item_id", SEEDS)
+    for n, mask in whole.items():
+        seeds = seeds.unionAll(placed_seeds(items.where(F.size("words") == n), "item_id", [mask]))
     table = saved(seeds.withColumnRenamed("place", "at"), "seeds")
     texts = docs.select("doc_id", normal_words(F.col("text").cast("string")).alias("words"))
-    placed = placed_seeds(texts, "doc_id", SEEDS)
+    placed = placed_seeds(texts, "doc_id", [*SEEDS, *whole.values()])
 
     # The benchmark goes to all executors in blocks of bounded size, so no seed of a text is shuffled.
     blocks = max(1, -(-table.count() // BLOCK))
@@ -88,13 +99,13 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> DataFr
     begin = F.greatest(F.lit(0), -F.col("shift"))
     # Another text with the same id may be too short to hold the hit.
     length = F.greatest(F.lit(0), F.least(F.size("item_words"), F.size("words") - F.col("shift")) - begin)
-    compared = found.where(length >= RUN).select(
+    compared = found.where((length > 0) & (length >= F.least(F.lit(RUN), F.size("item_words")))).select(
         "doc_id", "item_id", F.col("shift").cast("long").alias("first_word"),
-        F.zip_with(
+        F.when(F.size("item_words") < RUN, 100).otherwise(percent).alias("least"), F.zip_with(
             F.slice("item_words", begin + 1, length), F.slice("words", begin + F.col("shift") + 1, length),
             lambda a, b: a == b).alias("same"))
     counted = compared.withColumn("agreeing", F.size(F.filter("same", lambda x: x))).withColumn("compared", F.size("same"))
-    enough = F.col("agreeing") * 100 >= F.col("compared") * percent
+    enough = F.col("agreeing") * 100 >= F.col("compared") * F.col("least")
     best = counted.select("doc_id", "item_id", "first_word", F.when(enough, F.struct("agreeing", "compared")).when(
         F.col("agreeing") >= RUN, best_stretch(F.col("same"), percent)).alias("best"))
     return best.where("best is not null").groupBy("doc_id", "item_id", "first_word").agg(

@@ -135,3 +135,15 @@ def test_no_placing_of_replaced_words_hides_an_item(spark, length, replaced):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {tuple(r)[:3] for r in overlaps(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
     assert found == {(i, i, 9) for i in range(len(items))}
+
+
+def test_short_items_and_runs_from_the_middle_of_an_item(spark):
+    rng = random.Random(8)
+    long, short = _text(rng, 60), _text(rng, 5)
+    run = " ".join(long.split(" ")[20:32])
+    rows = [(1, f"{_text(rng, 30)} {run} {_text(rng, 30)}", "", ""), (2, f"{_text(rng, 4)} {short.upper()}!", "", ""),
+            (3, short.rsplit(" ", 1)[0], "", ""), (4, "他说今天天气很好我们去公园吧然后回家", "", ""), (5, short, "", "")]
+    benchmark = spark.createDataFrame([(1, long), (2, short), (3, "今天天气很好。"), (4, "我们去公园吧然后回家他说今天天气")],
+                                      "item_id long, text string")
+    found = {tuple(r) for r in overlaps(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert found == {(1, 1, 10, 12, 12), (2, 2, 4, 5, 5), (5, 2, 0, 5, 5), (4, 3, 2, 6, 6)}
