@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.license_texts import KNOWN
+from ledgerflow.llm.license_texts import FULL_TEXTS, KNOWN
 from ledgerflow.llm.store import documents
 
 # Spellings that licence matching treats as equal, in canonical form.
@@ -36,8 +36,12 @@ def canonical_digest(text: Column) -> Column:
 def known_licenses(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
     """``digest, license`` of known texts, by default those that the library lists."""
     rows = [(name, text) for name, known in (texts or KNOWN).items() for text in known]
-    table = spark.createDataFrame(rows, "license string, text string")
-    return table.select(canonical_digest(F.col("text")).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
+    table = spark.createDataFrame(rows, "license string, text string").select(
+        canonical_digest(F.col("text")).alias("digest"), "license")
+    if not texts:
+        full = [(digest, name) for name, digests in FULL_TEXTS.items() for digest in digests]
+        table = table.unionAll(spark.createDataFrame(full, "digest string, license string"))
+    return table.groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:

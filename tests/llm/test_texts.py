@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -36,6 +37,18 @@ def test_licences(spark):
     assert {tuple(r) for r in found} == {(1, "MIT", True), (2, "MIT", True)}
 
 
+def test_whole_texts_of_long_licences(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-1": "GPL-1.0-only", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only",
+             "LGPL-2": "LGPL-2.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0",
+             "CC0-1.0": "CC0-1.0"}
+    if not all((folder / file).exists() for file in names):
+        pytest.skip("the system has no licence texts")
+    docs = spark.createDataFrame([(file, (folder / file).read_text()) for file in names], "doc_id string, text string")
+    found = licenses.license_matches(docs, licenses.known_licenses(spark)).where("whole_text").collect()
+    assert {r.doc_id: r.license for r in found} == names
+
+
 def test_urls(spark):
     labelled = [(f"http://{w}{k}.net/a", int(w == "casino")) for w in ("casino", "library") for k in range(9)]
     model = urls.train(spark.createDataFrame(labelled, "url string, block int"))
