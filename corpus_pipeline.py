@@ -40,8 +40,9 @@ def not_in_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their piece ids."""
-    return encoded(docs).drop("decoded")
+    """The documents with their piece ids, and whether these decode to the same text."""
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return encoded(docs).withColumn("exact", exact).drop("decoded")
 
 
 STAGES = [

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from ledgerflow.llm import chat, licenses, pieces, quality, toxicity, urls
 from ledgerflow.llm.license_texts import MIT
 
@@ -86,6 +87,12 @@ def test_pieces_equal_the_library_and_decode(spark, data_dir):
     assert pieces.encoded(docs.limit(0)).count() == 0
 
 
+def test_last_stage_tells_whether_texts_decode(spark):
+    docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string").coalesce(1)
+    found = corpus_pipeline.as_pieces(spark, docs, "").collect()
+    assert [r.exact for r in found] == [True] * len(ODD) and "decoded" not in found[0]
+
+
 def test_best_path_of_scored_pieces():
     vocabulary = pieces.Pieces(pieces.default_model())
     vocabulary.merges = False                                     # read the scores as a unigram model's
