@@ -22,7 +22,6 @@ from ledgerflow.llm.buffers import LOWER, Digests, buffer, slices, words
 from ledgerflow.llm.store import documents, saved
 
 SAMPLE = 20_000              # labelled texts that lexicon and weights are learned from, at most
-TERMS = 300                  # lexicon size, at most
 AROUND = 4                   # words of context on either side of a hit
 ADDRESSED = "you your yourself u ur du dich dir ihr tu te toi vous tú usted eres".split()
 SAYING = "said says say called calls wrote writes quote quoted sagte schrieb dit écrit dijo escribió".split()
@@ -149,7 +148,7 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
     counted = found.groupBy("term").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
     odds = (F.col("t") / toxic) / ((F.col("o") + 0.5) / other)
     return [r.term for r in counted.where((F.col("t") >= 5) & (odds >= 10)).orderBy(
-        F.desc("t"), "term").limit(TERMS).collect()]
+        F.desc("t"), "term").collect()]
 
 
 def _vectors(df: DataFrame) -> DataFrame:

@@ -124,6 +124,12 @@ def test_automaton_accepts_one_edit():
         2, 1, 1, 1, 1, 0, 1, 2, 0, 0]
 
 
+def test_lexicon_keeps_every_term_that_marks_toxic_texts(spark):
+    terms = [f"term{k}" for k in range(400)]                      # made-up words in place of insults
+    rows = [(f"{' '.join(terms)} {k}", 1) for k in range(5)] + [(f"plain {k}", 0) for k in range(50)]
+    assert sorted(toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))) == sorted(terms)
+
+
 def test_toxicity_on_held_out_rows(spark, data_dir):
     found = toxicity.toxicity_scores(spark, f"{data_dir}/sf0.1").where("held_out").join(
         spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").collect()
