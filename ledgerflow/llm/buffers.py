@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 BASE = 0x9E3779B97F4A7C13                      # odd, so that it has an inverse mod 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 WHITE = np.zeros(256, bool)
