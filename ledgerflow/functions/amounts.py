@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 BIG_AMOUNT_THRESHOLD = 15000.0
 
 
+# Balances count amounts below this.
+COUNTABLE = 1e13
+
+
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -22,6 +26,12 @@ def is_finite(c) -> Column:
     return ~F.isnan(x) & (x != F.lit(float("inf"))) & (x != F.lit(float("-inf")))
 
 
+def is_countable(c) -> Column:
+    """True for a finite amount of less than ten trillion, of which balances in
+    cents can sum thousands. Larger ones are set aside, not counted."""
+    return is_finite(c) & (F.abs(col_of(c)) < COUNTABLE)
+
+
 def above(c, threshold: float = BIG_AMOUNT_THRESHOLD) -> Column:
     """Strictly above a threshold; NaN never is (Spark orders NaN above all)."""
     x = col_of(c)

@@ -13,19 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.amounts import cents_to_amount, is_finite, to_cents
+from ledgerflow.functions.amounts import cents_to_amount, is_countable, is_finite, to_cents
 from ledgerflow.functions.dates import utc_date, utc_instant, utc_month
 from ledgerflow.operators.ordered import running_sum
 from ledgerflow.operators.records import transfer_legs
 
 
 def cent_legs(transfers: DataFrame) -> DataFrame:
-    """Legs of transfers with a finite amount: ``seq, leg, client, cents, ts``."""
-    t = transfers.where(is_finite("amount"))
+    """Legs of transfers with an amount that counts: ``seq, leg, client, cents, ts``."""
+    t = transfers.where(is_countable("amount"))
     legs = transfer_legs(t)
     return legs.select("seq", "leg", "client", to_cents("amount").alias("cents"), "ts")
 
 
+def uncounted_transfers(transfers: DataFrame) -> DataFrame:
+    """Transfers that no balance counts, with the reason: ``seq, debtor, credit, amount, reason``."""
+    reason = F.when(F.isnan("amount"), "not_a_number").when(~is_finite("amount"), "infinite").otherwise("too_large")
+    return transfers.where(~is_countable("amount")).select("seq", "debtor", "credit", "amount", reason.alias("reason"))
+
+
 def balances(legs: DataFrame) -> DataFrame:
     """Balance per client: ``client, amount`` (exact sum of its legs)."""
     return (legs.groupBy("client").agg(F.sum("cents").alias("_c"))

@@ -7,8 +7,8 @@ offset; changelogs add a delete flag.
 
 from pyspark.sql import types as T
 
-S, D, L, I, TS, B = (T.StringType(), T.DoubleType(), T.LongType(),
-                     T.IntegerType(), T.TimestampType(), T.BooleanType())
+S, D, L, I, TS, B, BIN = (T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(),
+                          T.TimestampType(), T.BooleanType(), T.BinaryType())
 
 
 def _struct(*fields):
@@ -40,10 +40,12 @@ BALANCE_REQUESTS = _struct(("request_id", L), ("client", S), ("asked_at", TS))
 
 TABLE_SCHEMAS = {
     "transfer_log": TRANSFER_LOG,
+    "instant_log": TRANSFER_LOG,
     "user_log": USER_LOG,
     "user_lines": RAW_LINES,
     "transfer_lines": RAW_LINES,
     "raw_records": RAW_RECORDS,
+    "bank_feed": RAW_RECORDS,
     "schema_registry": SCHEMA_REGISTRY,
     "balance_requests": BALANCE_REQUESTS,
 }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions.amounts import is_finite, to_cents
+from ledgerflow.functions.amounts import is_countable, to_cents
 from ledgerflow.operators.alerts import (big_amount_alerts, different_location,
                                          operations_per_window, too_many_operations)
 from ledgerflow.operators.balances import top_balances
@@ -82,6 +82,13 @@ def _start(writer, spark, trigger: dict | None, path: str | None = None,
                 spark.conf.set(k, v)
 
 
+def each_batch(df: DataFrame, checkpoint: str, handle, trigger: dict | None = None,
+               partitions: int | None = None) -> StreamingQuery:
+    """Call ``handle(rows, number)`` for each micro-batch; it must be repeatable."""
+    w = _writer(df, checkpoint, trigger, None).foreachBatch(handle)
+    return _start(w, df.sparkSession, trigger, partitions=partitions)
+
+
 def write_log(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
               name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Append records to a Parquet topic folder. The file sink keeps a commit
@@ -191,7 +198,7 @@ def balance_changes(transfers: DataFrame) -> DataFrame:
     """Streaming balance per client, in whole cents, from both legs of each
     counted transfer; in update mode each micro-batch emits the absolute
     balances it changed."""
-    t = distinct_stream_records(transfers.where(is_finite("amount")))
+    t = distinct_stream_records(transfers.where(is_countable("amount")))
     legs = transfer_legs(t).select("client", to_cents("amount").alias("cents"))
     return legs.groupBy("client").agg(F.sum("cents").alias("cents"))
 
@@ -238,7 +245,7 @@ def balance_updates_job(transfers: DataFrame, path: str, checkpoint: str, trigge
     from ledgerflow.operators.balances import cent_legs
     from ledgerflow.operators.ordered import running_sum
     spark = transfers.sparkSession
-    t = distinct_stream_records(transfers.where(is_finite("amount")))
+    t = distinct_stream_records(transfers.where(is_countable("amount")))
     log = BatchLog(path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
