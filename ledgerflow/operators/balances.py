@@ -10,6 +10,8 @@ parties do not overload a task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,43 @@ def daily_closing(legs: DataFrame) -> DataFrame:
                     cents_to_amount("closing").alias("closing"))
 
 
+def closing_restatements(transfers: DataFrame) -> DataFrame:
+    """Daily closing balances that legs arriving after the close made wrong.
+
+    A UTC day closes with the first record, in order of ``seq``, from at least 24
+    hours after its end. Legs of the day or earlier days that come later are
+    missing from its published balance. Returns ``client, day, published,
+    restated, late_legs`` where the two balances differ, for days on which the
+    client has a leg. ``transfers`` has one row per ``seq``.
+    """
+    arrived = transfers.groupBy(utc_date("ts").alias("day")).agg(F.min("seq").alias("seq"))
+    closed, first = [], None
+    for row in sorted(arrived.collect(), key=lambda r: r.day, reverse=True):       # one row per calendar day
+        first = row.seq if first is None else min(first, row.seq)
+        closed.append((row.day - dt.timedelta(days=2), first))
+    closed.reverse()
+    # By day number: the record that closes it. A day without records of its own closes with the next one that has.
+    closes = F.array(*(F.struct(F.lit(day).alias("day"), F.lit(seq).alias("seq")) for day, seq in closed)) \
+        if closed else F.array().cast("array<struct<day:date,seq:bigint>>")
+    legs = cent_legs(transfers).select("client", "seq", "cents", utc_date("ts").alias("day"))
+    # The last day that was closed before the leg came; the leg is late from its own day to that one.
+    until = F.array_max(F.transform(F.filter(closes, lambda c: c["seq"] <= F.col("seq")), lambda c: c["day"]))
+    own = legs.groupBy("client", "day").agg(F.sum("cents").alias("net"), F.lit(0).cast("long").alias("late"),
+                                            F.lit(0).cast("long").alias("n"))
+    late = legs.withColumn("until", until).where(F.col("until") >= F.col("day"))
+    none = F.lit(None).cast("long")
+    enter = late.groupBy("client", "day").agg(none.alias("net"), F.sum("cents").alias("late"), F.count("*").alias("n"))
+    leave = late.groupBy("client", F.date_add("until", 1).alias("day")).agg(
+        none.alias("net"), (-F.sum("cents")).alias("late"), (-F.count("*")).alias("n"))
+    days = own.unionByName(enter).unionByName(leave).groupBy("client", "day").agg(
+        *(F.sum(c).alias(c) for c in ("net", "late", "n")))
+    w = Window.partitionBy("client").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    sums = days.select("client", "day", "net", *(F.sum(c).over(w).alias(f"all_{c}") for c in ("net", "late", "n")))
+    return sums.where(F.col("net").isNotNull() & (F.col("all_late") != 0)).select(
+        "client", "day", cents_to_amount(F.col("all_net") - F.col("all_late")).alias("published"),
+        cents_to_amount("all_net").alias("restated"), F.col("all_n").alias("late_legs"))
+
+
 def monthly_statements(legs: DataFrame) -> DataFrame:
     p = _client_periods(legs, "month")
     return p.select("client", F.col("period").alias("month"),

@@ -1,7 +1,7 @@
 """Named jobs: each is a function of (spark, base folder) returning a DataFrame.
 
 Modules group the jobs by subject: ``alerts``, ``users``, ``balances``,
-``reports``, ``graph`` and ``ingest``; ``pipelines`` starts the long-running
+``reports``, ``graph``, ``ingest`` and ``topics``; ``pipelines`` starts the long-running
 streams on stable folders. The ``sql`` folder holds, for some
 jobs, a DuckDB statement of the same result over the raw tables; the tests
 compare each job with it.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-JOB_MODULES = ("alerts", "users", "balances", "reports", "graph", "ingest")
+JOB_MODULES = ("alerts", "users", "balances", "reports", "graph", "ingest", "topics")
 
 
 def reference_sql() -> dict[str, str]:

@@ -70,6 +70,16 @@ def daily_closing_balances(spark: SparkSession, base: str) -> DataFrame:
     return B.daily_closing(legs(spark, base))
 
 
+def closing_balance_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Daily closing balances that late transfers made wrong, with the right ones."""
+    return B.closing_restatements(transfers(spark, base, "debtor", "credit", "amount", "ts"))
+
+
+def uncounted_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Transfers that no balance counts, because their amount is no number, infinite or too large."""
+    return B.uncounted_transfers(transfers(spark, base, "debtor", "credit", "amount"))
+
+
 def first_negative_balance(spark: SparkSession, base: str) -> DataFrame:
     return B.first_negative(B.balance_updates(legs(spark, base)))
 

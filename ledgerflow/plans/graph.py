@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import anomaly as M
 from ledgerflow.operators import graph as G
-from ledgerflow.plans.common import transfers, user_log
+from ledgerflow.operators import laundering as L
+from ledgerflow.operators.records import distinct_records
+from ledgerflow.plans.common import table, transfers, user_log
 
 DEFAULT_SOURCE = "Paie Armelle SA"
 # Transfers before this instant train the anomaly model; later ones are scored.
@@ -34,3 +36,17 @@ def transfer_cycles(spark: SparkSession, base: str) -> DataFrame:
 def transfer_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
     t = transfers(spark, base, "key", "debtor", "credit", "amount", "ts", "location")
     return M.anomaly_scores(t, user_log(spark, base), MODEL_CUTOFF)
+
+
+def _instant(spark: SparkSession, base: str) -> DataFrame:
+    return distinct_records(table(spark, base, "instant_log"), ["ts", "debtor", "credit", "amount"])
+
+
+def three_party_cycles(spark: SparkSession, base: str) -> DataFrame:
+    """Instant payments that return money to its first payer through three parties within a day."""
+    return L.three_party_cycles(_instant(spark, base))
+
+
+def laundering_cases_job(spark: SparkSession, base: str) -> DataFrame:
+    """Suspicious instant payments and the case that each belongs to."""
+    return L.laundering_cases(_instant(spark, base))

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["transfer_log", "user_log", "user_lines", "transfer_lines", "raw_records",
-          "schema_registry", "balance_requests"]
+          "schema_registry", "balance_requests", "instant_log", "bank_feed"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
