@@ -145,11 +145,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
         "a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _placed(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of each bucket with the component that the links put them in."""
-    joined = saved(components(links), "components")
-    return saved(entries.select("bucket", "id").join(joined, "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component")), "placed")
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, component`` after adding links: only the components that they connect are joined anew."""
+    side = lambda name: labels.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
+    between = links.join(side("a"), "a").join(side("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    grown = components(between).select(F.col("id").alias("component"), F.col("component").alias("smallest"))
+    return saved(labels.join(grown, "component", "left").select(
+        "id", F.coalesce("smallest", "component").alias("component")), "components")
 
 
 def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -214,26 +216,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     first = entries.join(centres, "bucket").groupBy("id").agg(F.max("centre").alias("centre")).select(
         F.col("id").alias("a"), (-F.col("centre.minus")).alias("b")).where("a <> b")
     links = saved(_confirmed(saved(first, "pairs"), texts, width, percent), "links")
+    labels = _joined(involved.select("id", F.col("id").alias("component")), links)
 
     # Drawn centres: each class still apart from a bucket's centre is compared with it.
+    members = entries.select("bucket", "id")
     for turn in range(DRAWN):
-        placed = _placed(entries, links)
+        placed = members.join(labels, "id")
         drawn = saved(placed.groupBy("bucket").agg(F.min(F.struct(
             F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "component")).alias("c")), "drawn")
         pairs = placed.join(drawn, "bucket").where(F.col("component") != F.col("c.component")).select(
             F.col("id").alias("a"), F.col("c.id").alias("b")).distinct()
-        links = links.unionAll(saved(_confirmed(saved(_alike(pairs, sketches, percent), "pairs"),
-                                                texts, width, percent), "links"))
+        links = saved(_confirmed(saved(_alike(pairs, sketches, percent), "pairs"), texts, width, percent), "links")
+        if not links.isEmpty():
+            labels = _joined(labels, links)
 
     # The rest: members of a bucket outside its largest component against all others of it.
-    placed = _placed(entries, links)
+    placed = saved(members.join(labels, "id"), "placed")
     mixed = saved(placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
                   .groupBy("bucket").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"))
                   .where("size > main.size").select("bucket", F.col("main.component").alias("main"), F.ceil(
                       (F.col("size") - F.col("main.size")) / OUTSIDERS).cast("int").alias("parts")), "mixed")
     rest = _across(saved(placed.join(mixed, "bucket").join(sketches, "id"), "open"), percent)
     more = _confirmed(saved(rest, "pairs"), texts, width, percent)
-    joined = saved(components(links.unionAll(more)), "components")
+    joined = _joined(labels, saved(more, "links"))
 
     members = signed.join(classes.withColumnRenamed("id", "class_id"), same, "left")
     return members.join(joined.withColumnRenamed("id", "class_id"), "class_id", "left").select(
