@@ -15,6 +15,7 @@ from ledgerflow.plans.common import run_dir, stream, stream_partitions, transfer
 from ledgerflow.schemas import TRANSFER_LOG
 from ledgerflow.streaming import jobs as J
 from ledgerflow.streaming.sinks import BatchLog, publish_snapshot, run_to_end
+from ledgerflow.streaming.versions import location_alert_table
 
 
 def big_amount_alert_job(spark: SparkSession, base: str) -> DataFrame:
@@ -180,7 +181,7 @@ def location_alert_as_of_job(spark: SparkSession, base: str) -> DataFrame:
                                           f"{out}/records", f"{out}/checkpoint",
                                           partitions=stream_partitions(spark, base, "transfer_log",
                                                                        "user_log")))
-    return _read_joined(spark, f"{out}/records")
+    return location_alert_table(spark, f"{out}/records")
 
 
 def normalized_location_alerts(spark: SparkSession, base: str) -> DataFrame:

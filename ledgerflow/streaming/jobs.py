@@ -23,13 +23,12 @@ from ledgerflow.functions.amounts import is_countable, to_cents
 from ledgerflow.operators.alerts import (big_amount_alerts, different_location,
                                          operations_per_window, too_many_operations)
 from ledgerflow.operators.balances import top_balances
-from ledgerflow.operators.enrich import enrich_current, transfer_with_user
+from ledgerflow.operators.enrich import enrich_current
 from ledgerflow.operators.records import distinct_stream_records, transfer_legs
 from ledgerflow.streaming.sinks import BatchLog, publish_snapshot, read_snapshot
 
 AVAILABLE_NOW = {"availableNow": True}
-DEFAULT_LATENESS = "3 days"
-# Windows stay open a little longer, so that a record exactly DEFAULT_LATENESS behind still counts.
+# Windows stay open for a little over 3 days, so that a record exactly that late still counts.
 WINDOW_LATENESS = "3 days 1 second"
 
 BALANCE_SCHEMA = T.StructType([T.StructField("client", T.StringType()),
@@ -168,28 +167,22 @@ def enriched_transfer_job(transfers: DataFrame, users_table: str, path: str, che
                          partitions=partitions)
 
 
-def location_alert_as_of_job(transfers: DataFrame, user_log: DataFrame, path: str,
-                             checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                             trigger: dict | None = None,
-        partitions: int | None = None) -> StreamingQuery:
+def location_alert_as_of_job(transfers: DataFrame, user_log: DataFrame, path: str, checkpoint: str,
+                             trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Away-from-home alerts against the user version in force at each
-    transfer's time. Transfers and the user changelog are both streams; the
-    versions each key may still need are kept as keyed state (see
-    ``streaming.versions``), so no micro-batch re-reads the user log."""
-    from ledgerflow.streaming.versions import version_in_force_stream
-    t = distinct_stream_records(transfers)
-    secs = _seconds(lateness)
-    buckets = 4 * partitions if partitions else None
-    joined = version_in_force_stream(t, user_log, secs, buckets)
-    alerts = different_location(transfer_with_user(joined))
-    return write_batches(alerts, path, checkpoint, "append", trigger, partitions=partitions)
-
-
-def _seconds(duration: str) -> int:
-    """Seconds in a duration such as '3 days' or '36 hours'."""
-    n, unit = duration.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
-    return int(n) * scale[unit.rstrip("s")]
+    transfer's time. Transfers and the user changelog are both streams; a user
+    version that arrives late replaces or takes back earlier alerts. New and
+    replaced alerts are published at ``path``; ``versions.location_alert_table``
+    gives those that hold."""
+    from ledgerflow.streaming.versions import both_logs, judge_batch
+    log = BatchLog(path)
+
+    def handle(part: DataFrame, batch: int) -> None:
+        changed = judge_batch(part, batch, path)
+        log.write_batch(changed.where("alert").drop("alert"), batch)
+        changed.unpersist()
+
+    return each_batch(both_logs(distinct_stream_records(transfers), user_log), checkpoint, handle, trigger, partitions)
 
 
 # ---------------------------------------------------------------- balances

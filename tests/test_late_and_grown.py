@@ -61,3 +61,25 @@ def test_one_carriage_return_goes(spark):
 def test_cents_follow_the_decimal_text(spark):
     amounts = spark.createDataFrame([(1.005,), (2.675,), (-1.005,), (0.125,)], "a double")
     assert [r[0] for r in amounts.select(to_cents("a")).collect()] == [101, 268, -101, 13]
+
+
+def test_late_user_versions_replace_alerts(spark, data_dir, scratch):
+    """Both logs in arrival order, cut anywhere, give the alerts of the whole tables."""
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators.enrich import enrich_as_of
+    from ledgerflow.operators.records import distinct_records
+    from ledgerflow.sources.tables import read_log, read_table
+    from ledgerflow.streaming.versions import location_alert_table
+    logs = {name: read_table(spark, f"{data_dir}/sf0.001", name) for name in ("transfer_log", "user_log")}
+    for name, log in logs.items():
+        # User versions come last and out of order: most alerts rest on versions that are late.
+        rows = sorted(log.collect(), key=lambda r: r.seq if name == "transfer_log" else r.key or "")
+        for k in range(3):
+            part = rows[len(rows) * k // 3:len(rows) * (k + 1) // 3]
+            spark.createDataFrame(part, log.schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+    streams = [read_log(spark, f"{scratch}/{name}", name, stream=True, max_files_per_trigger=1) for name in logs]
+    J.location_alert_as_of_job(*streams, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    want = enrich_as_of(distinct_records(logs["transfer_log"]), logs["user_log"]).where(F.col("location") != F.col("user_city"))
+    found = location_alert_table(spark, f"{scratch}/out").collect()
+    assert sorted((r.seq, r.user_city) for r in found) == sorted((r.seq, r.user_city) for r in want.collect())
