@@ -83,3 +83,21 @@ def test_late_user_versions_replace_alerts(spark, data_dir, scratch):
     want = enrich_as_of(distinct_records(logs["transfer_log"]), logs["user_log"]).where(F.col("location") != F.col("user_city"))
     found = location_alert_table(spark, f"{scratch}/out").collect()
     assert sorted((r.seq, r.user_city) for r in found) == sorted((r.seq, r.user_city) for r in want.collect())
+
+
+def test_sessions_close_grow_and_join(spark, scratch):
+    from ledgerflow.streaming.batches import read_batches
+    from ledgerflow.streaming.sessions import ALERT, session_alert_job, session_alerts
+    s = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    source = _stream(spark, f"{scratch}/in", [
+        [(1, s(0), 1.0), (2, s(3), 1.0), (3, s(8), 1.0), (4, s(10), 1.0)],       # two sessions, the second still open
+        [(5, s(60), 1.0), (2, s(3), 1.0)],                                      # both closed; a copy counts once
+        [(6, s(5.5), 1.0), (7, s(100), 1.0)],                                   # a late record joins the two
+        [(8, s(102), 1.0)],                                                     # open to the end
+    ])
+    session_alert_job(source, scratch, f"{scratch}/checkpoint").awaitTermination()
+    assert sorted((r.session_start, r.session_end, r["count"]) for r in session_alerts(spark, scratch).collect()) == [
+        (s(0), s(13), 5), (s(100), s(105), 2)]
+    told = read_batches(spark, f"{scratch}/alerts", ALERT).collect()
+    assert sorted((r.batch, r.session_start, r["count"]) for r in told) == [
+        (0, s(0), 2), (1, s(8), 2), (2, s(0), 5), (2, s(8), 0)]
