@@ -112,12 +112,13 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> DataFr
         F.max("best").alias("best")).select("doc_id", "item_id", "first_word", "best.*")
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_words: int = 8) -> DataFrame:
     """The documents that overlap with no benchmark item, with all their columns.
 
-    Documents without an id are kept: nothing could name them in a result.
+    Overlaps of fewer than ``least_words`` agreeing words don't count: an item
+    such as "yes" would otherwise empty the corpus. Documents without an id are kept: nothing could name them in a result.
     """
-    leaks = saved(overlaps(docs, benchmark).select("doc_id").distinct(), "leaks")
+    leaks = saved(overlaps(docs, benchmark).where(F.col("agreeing") >= least_words).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

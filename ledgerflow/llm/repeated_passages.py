@@ -99,6 +99,7 @@ def without_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFra
     texts stay null, empty ones empty. Exact copies of a row, id included, are
     one document and keep the same text; a null id ranks first.
     """
+    docs = docs.drop("removed_spans")
     row = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
     found = saved(units(docs.select(row.alias("row"), F.col("text").cast("string"))), "units")
     again = saved(found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "keys")
@@ -108,9 +109,9 @@ def without_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFra
     repeats = saved(later.groupBy("row").agg(F.collect_set(
         F.struct("number", "begin", "end", "words")).alias("repeats")), "repeats")
     cut = _cutter(least_words)(F.col("d.text").cast("string"), F.col("r.repeats"))
-    others = [F.col("c.text").alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
+    others = [F.col("_kept.text").alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
     joined = docs.alias("d").join(repeats.alias("r"), row_of("d") == F.col("r.row"), "left")
-    return joined.withColumn("c", cut).select(*others, F.col("c.removed").alias("removed_spans"))
+    return joined.withColumn("_kept", cut).select(*others, F.col("_kept.removed").alias("removed_spans"))
 
 
 def row_of(alias: str):

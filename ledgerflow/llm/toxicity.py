@@ -32,6 +32,19 @@ _SPELLED[:128][[not chr(c).isalnum() for c in range(128)]] = 0x20
 _QUOTE = np.isin(np.arange(256), [ord('"'), 0xAB, 0xBB]) & (np.arange(256) < 0xC0)
 
 
+def by_letter(data: np.ndarray) -> np.ndarray:
+    """Bytes with one value per character in front, so that letters of any script can be told apart.
+
+    Latin letters with accents keep their common first byte; other characters
+    get one of 60 values by their code.
+    """
+    after = np.r_[data[1:], np.zeros(2, np.uint8)].astype(np.int64)
+    second, third = after[:-1] & 0x3F, np.where(after[1:] & 0xC0 == 0x80, after[1:] & 0x3F, 0)
+    wide = data >= 0xE0
+    code = np.where(wide, (data.astype(np.int64) * 64 + second) * 64 + third, data.astype(np.int64) * 64 + second)
+    return np.where(data >= 0xC4, 0xC4 + code % 60, data).astype(np.uint8)
+
+
 def automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A table ``state, byte -> state`` and for each state 0, 1 (one edit away) or 2 (a term).
 
@@ -43,7 +56,7 @@ def automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ends: dict[int, int] = {}
     for term in terms:
         node = 0
-        for byte in term.lower().encode():
+        for byte in by_letter(np.frombuffer(term.lower().encode(), np.uint8)).tolist():
             if byte & 0xC0 != 0x80:
                 if byte not in children[node]:
                     children[node][byte] = len(children)
@@ -108,11 +121,12 @@ def hits(docs: DataFrame, terms: list[str]) -> DataFrame:
         raw, rows = buffer(column)
         data = _SPELLED[raw]
         starts, ends, first = words(data, rows)
+        spelled = by_letter(data)
         state = np.ones(len(starts), np.int32)
         alive, depth = np.arange(len(starts)), 0
         while len(alive):
             alive = alive[(starts[alive] + depth < ends[alive]) & (state[alive] > 0)]
-            state[alive] = table[state[alive], data[starts[alive] + depth]]
+            state[alive] = table[state[alive], spelled[starts[alive] + depth]]
             depth += 1
         found = verdicts[state]
         at = np.flatnonzero(found)
@@ -180,11 +194,12 @@ def scored(docs: DataFrame, terms: list[str], model: LogisticRegressionModel | N
     Only ``text`` is looked at; null and empty texts get the score of a text
     without hits. Without a model every score is 0.
     """
-    docs = docs.drop("score", "predicted", *FEATURES)
+    docs = docs.drop("score", "predicted")
     if model is None:
         return docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
-    out = model.transform(_vectors(hits(docs, terms)).drop("prediction", "probability", "rawPrediction"))
-    out = out.select(*docs.columns, vector_to_array("probability")[1].alias("score"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    out = model.transform(_vectors(hits(rows, terms)))
+    out = out.select("row.*", vector_to_array("probability")[1].alias("score"))
     return out.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
