@@ -158,7 +158,8 @@ def location_alert_job(spark: SparkSession, base: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, base: str, alerts_only: bool) -> DataFrame:
     out = run_dir(spark, "location_alerts" if alerts_only else "enriched_transfers")
-    publish_snapshot(current_users(user_log(spark, base)), f"{out}/users")
+    run_to_end(J.user_table_job(stream(spark, base, "user_log"), f"{out}/users", f"{out}/users-checkpoint",
+                                partitions=stream_partitions(spark, base, "user_log")))
     run_to_end(J.enriched_transfer_job(stream(spark, base, "transfer_log"), f"{out}/users",
                                        f"{out}/records", f"{out}/checkpoint", alerts_only,
                                        partitions=stream_partitions(spark, base, "transfer_log")))

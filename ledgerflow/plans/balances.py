@@ -46,7 +46,11 @@ def transfer_legs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def balance_updates(spark: SparkSession, base: str) -> DataFrame:
-    return B.balance_updates(legs(spark, base)).drop("balance_cents")
+    """Publish the running balance after every leg to a changelog folder, each client's in order; return it."""
+    updates = B.balance_updates(legs(spark, base)).drop("balance_cents")
+    path = f"{run_dir(spark, 'balance_updates')}/{BALANCE_TOPIC}"
+    updates.repartitionByRange("client", "ts", "seq", "leg").sortWithinPartitions("client", "ts", "seq", "leg").write.parquet(path)
+    return spark.read.schema(updates.schema).parquet(path)
 
 
 def balance_lookup_job(spark: SparkSession, base: str) -> DataFrame:

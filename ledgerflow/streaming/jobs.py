@@ -25,7 +25,7 @@ from ledgerflow.operators.alerts import (big_amount_alerts, different_location,
 from ledgerflow.operators.balances import top_balances
 from ledgerflow.operators.enrich import enrich_current
 from ledgerflow.operators.records import distinct_stream_records, transfer_legs
-from ledgerflow.streaming.sinks import BatchLog, publish_snapshot, read_snapshot
+from ledgerflow.streaming.sinks import BatchLog, publish_snapshot
 
 AVAILABLE_NOW = {"availableNow": True}
 # Windows stay open for a little over 3 days, so that a record exactly that late still counts.
@@ -152,15 +152,14 @@ def enriched_transfer_job(transfers: DataFrame, users_table: str, path: str, che
                           trigger: dict | None = None,
         partitions: int | None = None) -> StreamingQuery:
     """Join each transfer to the current users table and publish the
-    flattened records (or only away-from-home alerts). The users table is a
-    snapshot table (``publish_snapshot``) re-read at every micro-batch, so a
-    new version is picked up without a restart."""
+    flattened records (or only away-from-home alerts). ``users_table`` is the
+    table that ``user_table_job`` maintains. It is read again at every
+    micro-batch, so a changed city counts without a restart."""
     spark = transfers.sparkSession
     t = distinct_stream_records(transfers)
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        users = read_snapshot(spark, users_table)
-        joined = enrich_current(batch, users)
+        joined = enrich_current(batch, user_table(spark, users_table))
         return different_location(joined) if alerts_only else joined
 
     return write_batches(t, path, checkpoint, "append", trigger, transform=per_batch,

@@ -101,3 +101,29 @@ def test_sessions_close_grow_and_join(spark, scratch):
     told = read_batches(spark, f"{scratch}/alerts", ALERT).collect()
     assert sorted((r.batch, r.session_start, r["count"]) for r in told) == [
         (0, s(0), 2), (1, s(8), 2), (2, s(0), 5), (2, s(8), 0)]
+
+
+def test_changed_cities_count_without_a_restart(spark, scratch):
+    from ledgerflow.schemas import USER_LOG
+    from ledgerflow.sources.tables import read_log
+    from ledgerflow.streaming.sinks import BatchLog
+
+    def user(seq: int, city: str | None) -> None:
+        row = (seq, 0, "Bo", T0, None if city is None else "Bo", city, city is None)
+        spark.createDataFrame([row], USER_LOG).coalesce(1).write.mode("append").parquet(f"{scratch}/user_log")
+        users = read_log(spark, f"{scratch}/user_log", "user_log", stream=True)
+        J.user_table_job(users, f"{scratch}/users", f"{scratch}/c1").awaitTermination()
+
+    user(1, "Oslo")
+    source = _stream(spark, f"{scratch}/in", [[(1, T0, 1.0)]])
+    job = J.enriched_transfer_job(source, f"{scratch}/users", f"{scratch}/out", f"{scratch}/c2", trigger={"processingTime": "0 seconds"})
+    try:
+        job.processAllAvailable()
+        for seq, city in ((2, "Bern"), (3, None)):
+            user(seq, city)
+            _stream(spark, f"{scratch}/in", [[(seq, T0, 1.0)]])
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    rows = BatchLog(f"{scratch}/out").read(spark).collect()
+    assert sorted((r.seq, r.user_city) for r in rows) == [(1, "Oslo"), (2, "Bern")]
