@@ -13,10 +13,18 @@ def json_string(c) -> Column:
 
 
 def json_double(c) -> Column:
-    """Shortest text that reads back as the same double, with a decimal point
-    or exponent; NaN and infinities as NaN, Infinity, -Infinity."""
+    """Shortest text that reads back as the same double: plain from 0.001 to below
+    10000000, else with an exponent (1.0E7); NaN, Infinity and -Infinity as such."""
     x = F.col(c) if isinstance(c, str) else c
-    return x.cast("string")
+    text = x.cast("string")
+    # The JVM may print 16 or 17 digits where fewer read back the same: 1.9999999999999998E23 is 2.0E23.
+    rounded = F.transform(F.sequence(F.lit(1), F.lit(15)), lambda n: F.call_function(
+        "format_string", F.concat(F.lit("%."), n, F.lit("E")), x))
+    shortest = F.try_element_at(F.filter(rounded, lambda t: t.cast("double") == x), F.lit(1))
+    exponent = F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")
+    plain = F.regexp_replace(shortest.cast("decimal(38,20)").cast("string"), r"(\.\d+?)0+$", "$1")
+    digits = F.length(F.regexp_replace(text, r"^-?0?\.?0*|\.|E.*", ""))
+    return F.when(digits > 15, F.coalesce(F.when(F.contains(text, F.lit("E")), exponent).otherwise(plain), text)).otherwise(text)
 
 
 def json_object(fields: list[tuple[str, Column, str]], sep: str = ", ", colon: str = ": ") -> Column:

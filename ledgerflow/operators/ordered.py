@@ -157,25 +157,34 @@ def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str
     return _apply(local, offs, fix, out)
 
 
-def carry_last(df: DataFrame, key: str, order: Sequence[str], value: str,
-               out: str, num_chunks: int | None = None) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` among the key's rows up to and
-    including each row, in ``order`` (an as-of lookup)."""
+def carry_lasts(df: DataFrame, key: str, order: Sequence[str], values: dict[str, str],
+                num_chunks: int | None = None) -> DataFrame:
+    """Add one column per entry of ``values``: the last non-null value of that
+    column among the key's rows up to and including each row, in ``order``, all
+    in one scan (an as-of lookup)."""
     c, w, pos = _chunked(df, key, order, num_chunks)
-    local = c.withColumns({out: F.last(value, ignorenulls=True).over(w.rowsBetween(_UNB, _CUR)),
+    last = lambda v: F.last(v, ignorenulls=True)
+    local = c.withColumns({**{o: last(v).over(w.rowsBetween(_UNB, _CUR)) for o, v in values.items()},
                            **_edge_flags(w)})
     local = _fixed(local)
     summ = _edges(local).groupBy(_CH).agg(F.min(key).alias(_FIRST), F.max(key).alias(_LAST),
-                                  F.max_by(F.col(out), pos).alias("_lf_tot"))
-    summ = _same_key_runs(summ)
-    summ = summ.withColumn("_lf_cum", F.last("_lf_tot", ignorenulls=True).over(
-        Window.partitionBy("_lf_run").orderBy(_CH).rowsBetween(_UNB, _CUR)))
+                                  F.max_by(F.struct(*values), pos).alias("_lf_tot"))
+    run = Window.partitionBy("_lf_run").orderBy(_CH).rowsBetween(_UNB, _CUR)
+    summ = _same_key_runs(summ).withColumn("_lf_cum", F.struct(*(last(f"_lf_tot.{o}").over(run).alias(o) for o in values)))
     wc = _chunk_order()
     summ = summ.withColumn(_OFF, F.when(F.lag(_LAST).over(wc) == F.col(_FIRST),
                                         F.lag("_lf_cum").over(wc)))
     offs = summ.where(F.col(_OFF).isNotNull()).select(_CH, _FIRST, _OFF)
-    fix = F.coalesce(F.col(out), F.when(F.col(key) == F.col(_FIRST), F.col(_OFF)))
-    return _apply(local, offs, fix, out)
+    joined = local.join(F.broadcast(offs), _CH, "left")
+    return joined.withColumns({o: F.coalesce(F.col(o), F.when(F.col(key) == F.col(_FIRST), F.col(_OFF)[o]))
+                               for o in values}).drop(_CH, _FIRST, _OFF, _HEAD, _TAIL)
+
+
+def carry_last(df: DataFrame, key: str, order: Sequence[str], value: str,
+               out: str, num_chunks: int | None = None) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` among the key's rows up to and
+    including each row, in ``order`` (an as-of lookup)."""
+    return carry_lasts(df, key, order, {out: value}, num_chunks)
 
 
 def previous_row(df: DataFrame, key: str, order: Sequence[str], value: str | Column,

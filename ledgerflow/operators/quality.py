@@ -4,6 +4,8 @@ misplaced records, the loader's date text, and printable lines.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +104,17 @@ def debug_lines(transfers: DataFrame) -> DataFrame:
     return transfers.select("seq", line.alias("line"))
 
 
+def print_lines(lines: DataFrame) -> None:
+    """Print every ``line`` to the console of the executor that holds it."""
+
+    def show(rows) -> None:
+        for row in rows:
+            print(row.line)
+        sys.stdout.flush()
+
+    lines.select("line").foreachPartition(show)
+
+
 def location_mismatch_rate(joined: DataFrame) -> DataFrame:
     """Per key, the share of joined transfers made away from the user's city."""
     away = F.col("location") != F.col("user_city")

@@ -10,6 +10,7 @@ from ledgerflow.operators import alerts as A
 from ledgerflow.operators import patterns as P
 from ledgerflow.operators.changelog import current_users
 from ledgerflow.operators.enrich import JOINED_COLUMNS, enrich_current
+from ledgerflow.operators.history import transfer_history
 from ledgerflow.operators.quality import late_records
 from ledgerflow.plans.common import run_dir, stream, stream_partitions, transfers, user_log
 from ledgerflow.schemas import TRANSFER_LOG
@@ -190,3 +191,8 @@ def normalized_location_alerts(spark: SparkSession, base: str) -> DataFrame:
     return A.different_location_normalized(j).select(
         "seq", "key", F.col("banktransfer_location").alias("location"), "user_city")
 
+
+
+def transfer_history_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Every transfer with what was known of its debtor and receiver just before it."""
+    return transfer_history(transfers(spark, base, "ts", "debtor", "credit", "amount"))

@@ -9,6 +9,7 @@ from ledgerflow.operators import anomaly as M
 from ledgerflow.operators import graph as G
 from ledgerflow.operators import laundering as L
 from ledgerflow.operators.records import distinct_records
+from ledgerflow.operators.trails import money_trails
 from ledgerflow.plans.common import table, transfers, user_log
 
 DEFAULT_SOURCE = "Paie Armelle SA"
@@ -50,3 +51,8 @@ def three_party_cycles(spark: SparkSession, base: str) -> DataFrame:
 def laundering_cases_job(spark: SparkSession, base: str) -> DataFrame:
     """Suspicious instant payments and the case that each belongs to."""
     return L.laundering_cases(_instant(spark, base))
+
+
+def money_trail_job(spark: SparkSession, base: str) -> DataFrame:
+    """Which received money each instant payment passes on, oldest first."""
+    return money_trails(_instant(spark, base))

@@ -92,8 +92,10 @@ def date_text_parse(spark: SparkSession, base: str) -> DataFrame:
 
 
 def debug_print_transfers(spark: SparkSession, base: str) -> DataFrame:
-    """The printed lines, one per stored row (copies included)."""
-    return Q.debug_lines(table(spark, base, "transfer_log"))
+    """Print one line per stored row (copies included) and return the lines."""
+    lines = Q.debug_lines(table(spark, base, "transfer_log"))
+    Q.print_lines(lines)
+    return lines
 
 
 def dedup_transfer_log(spark: SparkSession, base: str) -> DataFrame:

@@ -24,6 +24,7 @@ from ledgerflow.operators.alerts import (big_amount_alerts, different_location,
                                          operations_per_window, too_many_operations)
 from ledgerflow.operators.balances import top_balances
 from ledgerflow.operators.enrich import enrich_current
+from ledgerflow.operators.quality import print_lines
 from ledgerflow.operators.records import distinct_stream_records, transfer_legs
 from ledgerflow.streaming.sinks import BatchLog, publish_snapshot
 
@@ -112,8 +113,8 @@ def write_batches(df: DataFrame, path: str, checkpoint: str, output_mode: str =
 
 def debug_print(df: DataFrame, lines, trigger: dict | None = None) -> StreamingQuery:
     """Print ``key, value`` lines of each record to the console."""
-    return (lines(df).select("line").writeStream.format("console")
-            .option("truncate", "false").trigger(**(trigger or AVAILABLE_NOW)).start())
+    return (lines(df).writeStream.foreachBatch(lambda batch, _: print_lines(batch))
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 # ----------------------------------------------------------------- alerts

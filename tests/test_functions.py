@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
 from ledgerflow.functions.amounts import amount_band, above, cents_to_amount, is_finite, to_cents
 from ledgerflow.functions.dates import format_date_text, parse_date_text
+from ledgerflow.functions.render import json_double
 from ledgerflow.functions.text import normal_form
 from ledgerflow.operators.quality import debug_lines
 
@@ -62,3 +66,23 @@ def test_debug_line_format(spark):
                         '"date": "date", "location": "Location"}')
     assert lines[1].startswith('null, {"amount": NaN, ')
     assert float(lines[2].split('"amount": ')[1].split(",")[0]) == 1e7
+
+
+def test_doubles_print_with_the_fewest_digits(spark):
+    values = {2e23: "2.0E23", 1e23: "1.0E23", 0.1 + 0.2: "0.30000000000000004", 123.45: "123.45", 0.001: "0.001", 9999999.5: "9999999.5",
+              1e7: "1.0E7", -2.5e-4: "-2.5E-4", 0.0: "0.0", 2.0 ** -44: "5.684341886080802E-14", INF: "Infinity", -INF: "-Infinity"}
+    df = spark.createDataFrame([(v, text) for v, text in values.items()], "x double, want string")
+    assert [(r.got, r.want) for r in df.select(json_double("x").alias("got"), "want").collect() if r.got != r.want] == []
+
+
+def test_every_line_is_printed():
+    # Executors print to their own console, so a session of its own is started and its output read.
+    job = """
+from ledgerflow.config import build_session
+from ledgerflow.operators.quality import print_lines
+spark = build_session("local[2]", extra={"spark.ui.enabled": "false"})
+print_lines(spark.range(50).selectExpr("concat('printed ', id, '.') as line"))
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", job], cwd=root, capture_output=True, text=True, timeout=120)
+    assert all(f"printed {i}." in done.stdout + done.stderr for i in range(50)), done.stderr[-2000:]

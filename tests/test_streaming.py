@@ -185,6 +185,6 @@ def test_debug_print_stream_runs(spark, small):
     q = J.debug_print(read_log(spark, f"{small}/transfer_log.parquet", "transfer_log", stream=True),
                       debug_lines)
     S.run_to_end(q)
-    # The console sink prints from the JVM; check that every row went through it.
+    # Executors print, out of sight of this process; check that every row went through.
     printed = sum(p["numInputRows"] for p in q.recentProgress)
     assert printed == read_table(spark, small, "transfer_log").count()
