@@ -30,8 +30,8 @@ from ledgerflow.llm.store import documents, saved
 
 ROWS = 5                       # samples per band
 MISS = 1e-5                    # chance that a pair right at the threshold shares no band
-SKETCH_BITS = 1024
-SLOTS = 1024                   # samples folded into a sketch, at most
+SKETCH_BITS = 2048
+SLOTS = 4096                   # samples folded into a sketch, at most
 DRAWN = 3                      # rounds with drawn centres
 OUTSIDERS = 256                # members of a bucket that look for partners in one part
 
@@ -84,12 +84,13 @@ def sketches_close(similarity: float) -> Column:
     union = (F.col("n") + F.col("n_b")) / (1 + similarity)
     slots = filled(union)
     apart = filled(F.col("n")) + filled(F.col("n_b")) - 2 * similarity * slots
-    spread = 4 * slots * similarity * (1 - similarity) * (1 - slots / union) + slots / 16 + 4
+    spread = 4 * slots * similarity * (1 - similarity) * (1 - slots / union) + 1
     most = apart + 5 * F.sqrt(spread)
     # As higher-order functions: written out, the generated method is too long for the JVM to compile.
     bits = F.zip_with("sketch", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     seen = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    return seen <= SKETCH_BITS / 2 * (1 - F.exp(-2 * most / SKETCH_BITS)) + 5 * F.sqrt(most * most / SKETCH_BITS)
+    # Samples that meet in a bit can only hide each other, so the count never exceeds the samples that differ.
+    return seen <= F.least(most, SKETCH_BITS / 2 * (1 - F.exp(-2 * most / SKETCH_BITS)) + 5 * most / SKETCH_BITS ** 0.5)
 
 
 def signatures(docs: DataFrame, width: int, bands: int) -> DataFrame:
@@ -165,19 +166,21 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
     """Pairs a, b of one bucket, in different components and with close sketches.
 
     Only members outside the bucket's main component look for partners. Those
-    of a large bucket are dealt over parts, and each part meets all members.
+    of a large bucket are dealt over parts, and each part meets all members. A
+    pair with several common buckets comes from the first one alone.
     The number of partitions is fixed, as few bytes make many comparisons here.
     """
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     outside = members.where("component <> main").withColumn("part", F.expr("cast(pmod(xxhash64(id), parts) as int)"))
     other = members.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                           *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "sketch")))
+                           *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "sketch", "bands")))
     key = ["bucket", "part"]
     return outside.repartition(tasks, *key).join(other.repartition(tasks, *key), key).where(
         ((F.col("component_b") == F.col("main")) | (F.col("component") < F.col("component_b")))
         & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-        & sketches_close(percent / 100)).select(
-        F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+        & sketches_close(percent / 100)
+        & (F.col("bucket") == F.array_min(F.array_intersect("bands", "bands_b")))).select(
+        F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -207,7 +210,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     involved = saved(central, "involved")
     texts = saved(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
                   .join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
-    sketches = saved(single.select("id", F.col("n_shingles").alias("n"), "sketch")
+    sketches = saved(single.select("id", F.col("n_shingles").alias("n"), "sketch", "bands")
                      .join(involved, "id", "left_semi").dropDuplicates(["id"]), "sketches")
 
     # First round: each class against the most central member of its buckets.
