@@ -8,10 +8,10 @@ executor recomputes at most one round, and plans stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.config import work_dir
+from ledgerflow.config import partitions_for, settings, work_dir
 from ledgerflow.functions.amounts import is_finite
 
 
@@ -79,6 +79,20 @@ def connected_components(transfers: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ PageRank
 
+def _party_id(party: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), party)
+
+
+def _numbered(parties: DataFrame, parts: int) -> tuple[DataFrame, int]:
+    """Parties with an ``id``, and the seed of the ids, for which no two parties share one."""
+    seed = 0
+    while True:
+        named = _cut(parties.select(_party_id("party", seed).alias("id"), "party").repartition(parts, "id"))
+        if named.groupBy("id").count().where("count > 1").isEmpty():
+            return named, seed
+        seed += 1
+
+
 def pagerank(transfers: DataFrame, damping: float = 0.85, tol: float = 1e-9,
              num_partitions: int | None = None) -> DataFrame:
     """Weighted PageRank: edge weight is the number of records from payer to
@@ -87,36 +101,41 @@ def pagerank(transfers: DataFrame, damping: float = 0.85, tol: float = 1e-9,
 
     Power iteration until the largest relative change of a rank is below
     ``tol``; the distance to the fixed point is then at most about
-    ``tol * damping / (1 - damping)``. Edges are hash-partitioned by payer and
-    ranks by party with the same partition count, and checkpoints keep that
-    partitioning, so each iteration shuffles only the per-receiver partial
-    sums. Each iteration runs two jobs: the checkpoint of the new ranks and
-    one aggregate giving both the convergence test and the dangling mass.
+    ``tol * damping / (1 - damping)``. Parties are numbered, edges are
+    hash-partitioned by payer and ranks by party with the same partition count,
+    so each iteration shuffles only the per-receiver partial sums, as numbers.
+    Checkpoints keep the partitioning only of plans that Spark does not adapt
+    while they run, so that is switched off here. Each iteration runs two jobs:
+    the checkpoint of the new ranks and one aggregate giving both the
+    convergence test and the dangling mass.
     """
-    from ledgerflow.config import partitions_for
     parts = num_partitions or partitions_for(transfers)
-    t = transfers.where(F.col("debtor") != F.col("credit"))
-    w = t.groupBy(F.col("debtor").alias("src"), F.col("credit").alias("dst")) \
-        .agg(F.count(F.lit(1)).alias("w"))
+    with settings(transfers.sparkSession, {"spark.sql.adaptive.enabled": "false",
+                                           "spark.sql.shuffle.partitions": str(parts)}):
+        return _pagerank(transfers.where(F.col("debtor") != F.col("credit")), damping, tol, parts)
+
+
+def _pagerank(t: DataFrame, damping: float, tol: float, parts: int) -> DataFrame:
+    named, seed = _numbered(_vertices(t), parts)
+    w = (t.groupBy(_party_id("debtor", seed).alias("src"), _party_id("credit", seed).alias("dst"))
+         .agg(F.count(F.lit(1)).alias("w")))
+    w = _cut(w.repartition(parts, "src").sortWithinPartitions("src"))
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = _cut(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-                 .repartition(parts, "src"))
-    verts = (_vertices(t).join(out.select(F.col("src").alias("party"), F.lit(True).alias("has_out")),
-                               "party", "left")
-             .select("party", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    ranks = _cut(verts.repartition(parts, "party"))
+    edges = _cut(w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
+    ranks = _cut(named.join(out.withColumnRenamed("src", "id"), "id", "left")
+                 .select("id", F.col("out").isNotNull().alias("has_out")))
     n, sinks = ranks.agg(F.count(F.lit(1)), F.count(F.when(~F.col("has_out"), 1))).first()
     if n == 0:
-        return ranks.select("party", F.lit(None).cast("double").alias("rank"))
+        return named.select("party", F.lit(None).cast("double").alias("rank"))
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling = sinks / n
     while True:
         base = (1.0 - damping) / n + damping * dangling / n
-        flow = (edges.join(ranks.select(F.col("party").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("party"))
+        flow = (edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+                .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        new = _cut(ranks.join(flow, "party", "left").select(
-            "party", "has_out",
+        new = _cut(ranks.join(flow, "id", "left").select(
+            "id", "has_out",
             (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old")))
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
@@ -125,7 +144,7 @@ def pagerank(transfers: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         dangling = stats[1] or 0.0
         if stats[0] is not None and stats[0] < tol:
             break
-    return ranks.select("party", "rank")
+    return named.join(ranks, "id").select("party", "rank")
 
 
 # --------------------------------------------------------------- reachability

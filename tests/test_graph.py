@@ -6,7 +6,9 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerflow.config import settings
 from ledgerflow.operators import graph as G
 from ledgerflow.plans.common import transfers
 
@@ -87,3 +89,12 @@ def test_money_reach_matches_brute_force(records):
     best.pop(source, None)
     got = {r["party"]: (r["hops"], r["first_ts"]) for r in G.money_reach(t, source).collect()}
     assert got == best
+
+
+def test_numbered_parties_have_their_own_ids_and_join_in_place(spark, monkeypatch):
+    monkeypatch.setattr(G, "_party_id", lambda party, seed: F.length(party) + F.lit(0) if seed == 0 else F.crc32(party))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
+        named, seed = G._numbered(spark.createDataFrame([("Ada",), ("Bob",), ("Clara",)], "party string"), 3)
+        plan = named.join(named.groupBy("id").count(), "id")._jdf.queryExecution().executedPlan().toString()
+    assert seed == 1 and named.select("id").distinct().count() == 3
+    assert "hashpartitioning" not in plan
