@@ -76,3 +76,9 @@ def test_scans_match_windows_on_random_rows(spark, rows, chunks):
     bad = got.join(want, ["k", "t"]).where(~F.col("s").eqNullSafe(F.col("_s"))
                                            | ~F.col("cc").eqNullSafe(F.col("_c")))
     assert bad.count() == 0
+
+
+def test_a_scan_shuffles_its_rows_once(spark):
+    chunks, w, _ = O._chunked(spark.range(100).withColumn("k", F.col("id") % 3), "k", ["id"], 5)
+    plan = chunks.withColumn("n", F.row_number().over(w))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partition_id(") == 1 and "hashpartitioning" not in plan
