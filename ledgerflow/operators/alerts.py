@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.config import partitions_for
 from ledgerflow.functions.amounts import BIG_AMOUNT_THRESHOLD, above
 from ledgerflow.functions.text import normal_form
 
@@ -27,10 +28,16 @@ def operations_per_window(transfers: DataFrame, duration: str = BURST_WINDOW,
                           slide: str | None = None, key: str = "key") -> DataFrame:
     """Count records per key in epoch-aligned windows ``[start, end)`` on ts.
     Tumbling by default; ``slide`` gives overlapping windows. Null keys are
-    left out."""
+    left out.
+
+    Overlapping windows make several rows of each record and few of them share
+    a window. They are counted only after the shuffle, over so many tasks that the
+    counts of each stay small in memory."""
     w = F.window("ts", duration, slide) if slide else F.window("ts", duration)
-    return (transfers.where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias(key), w.alias("w"))
+    rows = transfers.where(F.col(key).isNotNull()).select(key, w.alias("w"))
+    if slide and not transfers.isStreaming:
+        rows = rows.repartition(partitions_for(transfers, growth=32), key, "w")
+    return (rows.groupBy(key, "w")
             .agg(F.count(F.lit(1)).alias("count"))
             .select(key, F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "count"))
