@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 
 from ledgerflow import config
 from ledgerflow.operators.alerts import operations_per_window
+from ledgerflow.streaming.batches import LatestRows
 
 
 def test_sliding_windows_are_counted_over_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(config, "TARGET_PARTITION_BYTES", 1000)
     rows = spark.range(500).select(F.col("id").cast("string").alias("key"), F.timestamp_seconds("id").alias("ts"))
     assert operations_per_window(rows, slide="1 second").rdd.getNumPartitions() == 8
+
+
+def test_nothing_is_shuffled_to_look_up_rows_before_the_first_batch(spark, scratch):
+    held = LatestRows(scratch, ["id"], spark.range(1).schema).read(spark, 0).withColumn("held", F.lit(True))
+    plan = spark.range(9).join(held, "id", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
