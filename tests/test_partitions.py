@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from ledgerflow import config
@@ -19,3 +21,10 @@ def test_nothing_is_shuffled_to_look_up_rows_before_the_first_batch(spark, scrat
     held = LatestRows(scratch, ["id"], spark.range(1).schema).read(spark, 0).withColumn("held", F.lit(True))
     plan = spark.range(9).join(held, "id", "left")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_streams_get_partitions_for_rows_larger_than_their_files(spark, scratch, monkeypatch):
+    with open(os.path.join(scratch, "part"), "wb") as f:
+        f.write(bytes(2000))
+    monkeypatch.setattr(config, "TARGET_PARTITION_BYTES", 1000)
+    assert config.partitions_for_paths(spark, scratch) == 8
