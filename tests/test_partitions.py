@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import config
 from ledgerflow.operators.alerts import operations_per_window
+from ledgerflow.plans.alerts import all_alerts
 from ledgerflow.streaming.batches import LatestRows
 
 
@@ -28,3 +29,8 @@ def test_streams_get_partitions_for_rows_larger_than_their_files(spark, scratch,
         f.write(bytes(2000))
     monkeypatch.setattr(config, "TARGET_PARTITION_BYTES", 1000)
     assert config.partitions_for_paths(spark, scratch) == 8
+
+
+def test_alerts_read_only_the_columns_of_their_rules(spark, data_dir):
+    plan = all_alerts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "debtor" not in plan
