@@ -143,7 +143,9 @@ def judged(docs: DataFrame, least_words: int = 50, classes_apart: float = 0.2,
     """
     added = [*COUNTS, "class_distance", "word_distance", "base_failed", "kept"]
     docs = docs.drop(*added)
-    measured = docs.withColumn("_m", F.arrow_udf(measures, MEASURES)(F.col("text").cast("string")))
+    # Spark repeats a deterministic function below each filter on its result; this one runs once a text.
+    measure = F.arrow_udf(measures, MEASURES).asNondeterministic()
+    measured = docs.withColumn("_m", measure(F.col("text").cast("string")))
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(""))
     sums = lambda name, size: F.array(*(F.avg(F.col(f"_m.{name}")[i]) for i in range(size)))
     references = saved(measured.where(F.col("_m.n_words") >= least_words).groupBy(lang.alias("_lang")).agg(

@@ -30,6 +30,12 @@ def test_quality_counts_and_verdict(spark):
     assert quality.judged(docs.limit(0)).count() == 0
 
 
+def test_quality_reads_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "some words " * 9, "en")], "doc_id long, text string, lang string")
+    plan = quality.judged(docs).where("kept")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_licences(spark):
     rows = [(1, "Copyright (c) 2020 A. Person\n\n" + MIT.lower().replace(",", " ,")), (2, "Prose.\nreleased under the MIT Licence\nMore."),
             (3, "The MIT License is short."), (4, None), (5, ""), (2, "Released under the MIT License.")]
