@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerflow.functions.amounts import to_cents
 from ledgerflow.plans.ingest import load_files
 from ledgerflow.sources import text_lines as TL
@@ -65,7 +67,6 @@ def test_cents_follow_the_decimal_text(spark):
 
 def test_late_user_versions_replace_alerts(spark, data_dir, scratch):
     """Both logs in arrival order, cut anywhere, give the alerts of the whole tables."""
-    from pyspark.sql import functions as F
 
     from ledgerflow.operators.enrich import enrich_as_of
     from ledgerflow.operators.records import distinct_records
@@ -127,3 +128,19 @@ def test_changed_cities_count_without_a_restart(spark, scratch):
         job.stop()
     rows = BatchLog(f"{scratch}/out").read(spark).collect()
     assert sorted((r.seq, r.user_city) for r in rows) == [(1, "Oslo"), (2, "Bern")]
+
+
+def test_a_busy_receiver_is_joined_by_several_tasks(spark, scratch, monkeypatch):
+    from ledgerflow.config import settings
+    from ledgerflow.schemas import USER_LOG
+    from ledgerflow.sources.tables import read_log
+    monkeypatch.setitem(J.SPLIT_JOINS, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
+    spark.createDataFrame([(1, 0, "Bo", T0, "Bo", "Oslo", False)], USER_LOG).write.parquet(f"{scratch}/user_log")
+    source = _stream(spark, f"{scratch}/in", [[(n, T0, float(n)) for n in range(2000)]])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}):
+        users = read_log(spark, f"{scratch}/user_log", "user_log", stream=True)
+        J.user_table_job(users, f"{scratch}/users", f"{scratch}/c1").awaitTermination()
+        J.enriched_transfer_job(source, f"{scratch}/users", f"{scratch}/out", f"{scratch}/c2").awaitTermination()
+    joined = spark.read.parquet(f"{scratch}/out")
+    assert joined.select("seq").distinct().count() == joined.count() == 2000
+    assert joined.select(F.input_file_name()).distinct().count() > 1
